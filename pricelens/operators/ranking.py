@@ -13,11 +13,12 @@ shared checkpoint folder first, so the per-partition totals and the running
 sums are read from the same physical partitions.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricelens.session import work_dir
+
 
 def positions_by_day(df: DataFrame, day_col: str, day_desc: bool, order_cols: list[Column],
                      group_cols: list[str] | None = None, name: str = "position") -> DataFrame:
@@ -34,15 +35,16 @@ def positions_by_day(df: DataFrame, day_col: str, day_desc: bool, order_cols: li
     ).drop("_offset", "_in_day")
 
 
-def _running_sum(order_cols: list[str], weight_col: str):
+def _running_sum(weight_col: str):
+    """Running total of ``weight_col`` before each row, streamed batch by batch in partition order."""
+
     def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(order_cols, kind="mergesort")
-        pdf["_before"] = pdf[weight_col].cumsum() - pdf[weight_col]
-        yield pdf
+        carried = 0
+        for pdf in batches:
+            weights = pdf[weight_col].astype("int64")
+            pdf["_before"] = carried + weights.cumsum() - weights
+            carried += int(weights.sum())
+            yield pdf
 
     return run
 
@@ -50,10 +52,11 @@ def _running_sum(order_cols: list[str], weight_col: str):
 def cumulative_counts(df: DataFrame, order_cols: list[str], weight_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``_start``: total ``weight_col`` of all rows before this row in ascending ``order_cols``.
 
-    ``df`` should already be reduced (e.g. value -> count) so each partition's
-    batch fits in a task.
+    Partitions are sorted, so the running total is carried across the Arrow
+    batches of a partition without holding the partition in memory.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_cols)
@@ -62,7 +65,7 @@ def cumulative_counts(df: DataFrame, order_cols: list[str], weight_col: str, par
         .checkpoint(eager=True)
     )
     schema = T.StructType(ranged.schema.fields + [T.StructField("_before", T.LongType())])
-    local = ranged.mapInPandas(_running_sum(order_cols, weight_col), schema)
+    local = ranged.mapInPandas(_running_sum(weight_col), schema)
     totals = ranged.groupBy("_pid").agg(F.sum(weight_col).alias("_total"))
     prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(prior), F.lit(0))).drop("_total")

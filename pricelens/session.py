@@ -1,5 +1,6 @@
 """Session settings the jobs are tuned for, and the shared work folder."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,18 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or stage output write below it.  It has to be
-    visible to every executor (a distributed file system on a cluster).
+    visible to every executor (a distributed file system on a cluster), so on
+    a cluster an unset folder is an error.  Only a local-mode session without
+    one gets a fresh local folder, which is then also used for checkpoints.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
