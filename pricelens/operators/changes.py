@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import DECIMAL_INDEX, DECIMAL_PRICE, as_double, r4
 
-BY_PRODUCT = Window.partitionBy("product_id").orderBy("dt")
-WHOLE_HISTORY = BY_PRODUCT.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def by_product():
+    """Rows of one product in day order."""
+    return Window.partitionBy("product_id").orderBy("dt")
+
+
+def whole_history():
+    """All rows of one product (the same partitioning and order as ``by_product``)."""
+    return by_product().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_previous_price(sku: DataFrame) -> DataFrame:
     """Add ``prev_price`` (previous observed day) and ``change_rate`` in percent, rounded to 4 places."""
-    prev = F.lag("price").over(BY_PRODUCT)
+    prev = F.lag("price").over(by_product())
     return sku.withColumn("prev_price", prev).withColumn(
         "change_rate",
         F.when(F.col("prev_price") != 0, r4((F.col("price") - F.col("prev_price")) / F.col("prev_price") * 100)),
@@ -50,7 +58,7 @@ def _moments(value: Column, decimal_type: str, scale: int, window=None):
 
 def price_moments_over_history(sku: DataFrame) -> DataFrame:
     """Add ``hist_n``, ``hist_avg`` and ``hist_std`` (0 for one row) of the product's whole price history."""
-    n, mean, std = _moments(F.col("price"), DECIMAL_PRICE, 6, WHOLE_HISTORY)
+    n, mean, std = _moments(F.col("price"), DECIMAL_PRICE, 6, whole_history())
     return sku.withColumn("hist_n", n).withColumn("hist_avg", mean).withColumn(
         "hist_std", F.coalesce(std, F.lit(0.0))
     )
