@@ -13,9 +13,13 @@ ID_TEXT_PATTERN = r"^([0-9]+)(\.0+)?$"
 _POS_INF = float("inf")
 
 
+# ASCII white space removed around raw cells: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_space(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def parse_decimal_text(col: Column) -> Column:
@@ -25,7 +29,11 @@ def parse_decimal_text(col: Column) -> Column:
     are refused like 'inf' itself.
     """
     text = trim_space(col)
-    value = F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
+    # Only digits, sign, point and exponent letters may appear; the cast then
+    # enforces the grammar of DECIMAL_NUMBER_PATTERN (a character test is far
+    # cheaper than a regular expression on every quote line).
+    plain = (F.length(text) > 0) & (F.translate(text, "0123456789+-.eE", "") == F.lit(""))
+    value = F.when(plain, text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(_POS_INF), value)
 
 

@@ -15,26 +15,30 @@ from pricelens import config
 from pricelens.functions import parse_decimal_text
 
 
-def with_file_parts(quotes: DataFrame) -> DataFrame:
-    """Add ``folder`` and ``file_name`` split from ``source_file``."""
-    return quotes.withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)).withColumn(
-        "file_name", F.regexp_extract("source_file", r"[^/]*$", 0)
-    )
+def _is_file(name: str):
+    return (F.col("source_file") == F.lit(name)) | F.col("source_file").endswith("/" + name)
+
+
+def folder_of(col):
+    """The path up to its last '/' (empty for a bare file name)."""
+    return F.regexp_extract(col, r"^(.*)/[^/]*$", 1)
 
 
 def choose_files(quotes: DataFrame) -> DataFrame:
     """Keep the preferred file of every folder.
 
     Primary-file lines pass straight through.  Fallback-file lines are kept by a
-    left-anti join against the distinct folders that have a primary file; only
-    the fallback lines and a de-duplicated folder list are shuffled.
+    left-anti join against the folders that have a primary file; that folder
+    list is derived from the distinct primary file names, so the path parsing
+    runs once per file, not once per line, and only fallback lines shuffle.
     """
-    parts = with_file_parts(quotes)
-    primary = parts.filter(F.col("file_name") == config.PRIMARY_PRICE_FILE)
-    fallback = parts.filter(F.col("file_name") == config.FALLBACK_PRICE_FILE)
-    covered = primary.select("folder").distinct()
-    kept_fallback = fallback.join(covered, "folder", "left_anti")
-    return primary.unionByName(kept_fallback).drop("folder", "file_name")
+    primary = quotes.filter(_is_file(config.PRIMARY_PRICE_FILE))
+    fallback = quotes.filter(_is_file(config.FALLBACK_PRICE_FILE)).withColumn("_folder", folder_of(F.col("source_file")))
+    covered = (
+        primary.select("source_file").distinct().select(folder_of(F.col("source_file")).alias("_folder")).distinct()
+    )
+    kept_fallback = fallback.join(covered, "_folder", "left_anti").drop("_folder")
+    return primary.unionByName(kept_fallback)
 
 
 def distinct_lines(quotes: DataFrame) -> DataFrame:
