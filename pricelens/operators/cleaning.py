@@ -57,9 +57,20 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def first_valid_per_day(valid: DataFrame, day_col: str = "dt") -> DataFrame:
-    """First valid line by (source_file, line_no) per (product_id, day)."""
+    """First valid line by (source_file, line_no) per (product_id, day).
+
+    Two steps: per (product, day, file) the smallest line wins through
+    ``min_by`` over fixed-width values, which runs as a hash aggregate with a
+    map-side partial; then per (product, day) the smallest file wins among the
+    few per-file survivors.
+    """
+    per_file = valid.groupBy("product_id", day_col, "source_file").agg(
+        F.min("line_no").alias("line_no"),
+        F.min_by("price_value", "line_no").alias("price_value"),
+        F.min_by("category_id", "line_no").alias("category_id"),
+    )
     first = F.min(F.struct("source_file", "line_no", "price_value", "category_id")).alias("_first")
-    return valid.groupBy("product_id", day_col).agg(first).select(
+    return per_file.groupBy("product_id", day_col).agg(first).select(
         "product_id",
         day_col,
         F.col("_first.source_file").alias("source_file"),

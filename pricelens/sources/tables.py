@@ -76,6 +76,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A fact table stored as one large row group is read by a single task, and
+    every per-line step before the first shuffle would run there.  With as
+    many splits as cores or more (the normal case for a large table) the scan
+    is returned unchanged and no extra shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def categories(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "categories")
 
@@ -89,7 +103,7 @@ def product_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_quotes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "price_quotes")
+    return spread(read_table(spark, root, "price_quotes"))
 
 
 def dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
