@@ -42,7 +42,7 @@ def _duck(root, sql):
     return cols, cur.fetchall()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SPARK_QUERY))
 def test_matches_reference_sql(spark, data_dir, scale, name):
     root = f"{data_dir}/{scale}"
