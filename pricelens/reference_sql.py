@@ -157,3 +157,34 @@ ORACLE_SQL = {
     "coerce_price": f"""
         SELECT DISTINCT source_file, line_no, price AS price_text, {_PARSE} AS price_value FROM price_quotes""",
 }
+
+_CHOSEN_ONLY = f"WITH {CHOSEN_QUOTES}"
+
+ORACLE_SQL.update({
+    "rejected_quotes": f"""{_CHOSEN_ONLY}
+        SELECT DISTINCT source_file, line_no, dt, product_id, category_id, name AS product_name, price,
+               CASE WHEN product_id IS NULL OR price_value IS NULL THEN '缺失字段' ELSE '异常价格(<=0)' END AS anomaly_type
+        FROM chosen WHERE product_id IS NULL OR price_value IS NULL OR price_value <= 0""",
+    "scan_date_range": f"""{_CHOSEN_ONLY}
+        SELECT DISTINCT dt, source_file, line_no, product_id, category_id, name, price, change_date
+        FROM chosen WHERE dt BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'""",
+    "quote_retention": """
+        SELECT dt, source_file, line_no, product_id, category_id, name, price, change_date, loaded_at
+        FROM price_quotes WHERE dt + INTERVAL 12 MONTH > DATE '2026-03-01'""",
+    "flatten_hierarchy": f"""WITH {CATEGORY_PATHS}
+        SELECT p.product_id, x.category_id_l3, n3.name AS category_name_l3, x.category_id_l2, x.category_name_l2,
+               x.category_id_l1, x.category_l1, x.category_l2_weight, x.category_l1_weight
+        FROM products p JOIN paths x ON x.category_id_l3 = p.category_id
+        JOIN nodes n3 ON n3.category_id = x.category_id_l3""",
+    "price_change": f"""WITH {SKU}
+        SELECT product_id, dt, price, prev AS prev_price,
+               CASE WHEN prev <> 0 THEN {_R4.format(x='(price - prev) / prev * 100')} END AS change_rate
+        FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY dt) AS prev FROM sku)""",
+    "top_gainers": f"""WITH {INDEX_TABLE}
+        SELECT CAST(row_number() OVER (ORDER BY mom_change_rate DESC, target_id) AS INTEGER) AS rank,
+               target_id, target_name, price, price_index, mom_change_rate
+        FROM idx
+        WHERE index_type = 'SKU' AND mom_change_rate IS NOT NULL
+          AND dt = (SELECT max(dt) FROM idx WHERE index_type = 'SKU')
+        ORDER BY rank LIMIT 10""",
+})

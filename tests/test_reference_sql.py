@@ -22,6 +22,12 @@ SPARK_QUERY = {
     "latest_date": jobs.latest_date,
     "daily_price_profile": jobs.daily_price_profile,
     "coerce_price": jobs.coerce_price,
+    "rejected_quotes": jobs.rejected_quotes,
+    "scan_date_range": jobs.scan_date_range,
+    "quote_retention": jobs.quote_retention,
+    "flatten_hierarchy": jobs.flatten_hierarchy,
+    "price_change": jobs.price_change,
+    "top_gainers": jobs.top_gainers,
 }
 
 
