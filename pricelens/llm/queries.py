@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import lines, mixing, simhash
+from pricelens.llm import lines, mixing, packing, personal_data, simhash, spotsigs, tokens
 from pricelens.llm.common import read_table, stored, word_count
+from pricelens.llm.ordering import map_with_next
+from pricelens.session import fresh_dir
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +36,56 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     sizes = stored(
         read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     return mixing.mix(sizes, mixing.cyclic_weights(sizes)).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the plainly matched kinds, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    plain = personal_data.KINDS[:4]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(of(*plain)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def token_files(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents into token files and check them by reading: place, length and checksum of each document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    path = fresh_dir(spark, "tokens")
+    tokens.write_tokens(read_table(spark, root, "documents"), path, os.path.join(folder, "byte_bpe_50k.json"))
+    return tokens.token_digests(spark, path)
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint each document and an edited form, whose second half comes from the next document.
+
+    Shows how far a fingerprint survives a large edit, and how unlike it is to
+    a neighbour's.
+    """
+
+    def compare(doc_id: int, text: str, following: str) -> tuple:
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        own, changed, other = map(spotsigs.signatures, (text, edited, following))
+        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), spotsigs.encoded(own), spotsigs.encoded(changed),
+                spotsigs.likeness(own, changed), spotsigs.likeness(own, other))
+
+    return map_with_next(
+        read_table(spark, root, "documents"), compare,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double")
+
+
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into windows of 2048 words, exact copies apart."""
+    text = F.col("text")
+    sized = read_table(spark, root, "documents").select(
+        "doc_id", "source", word_count(text).alias("size"), F.xxhash64("text").alias("cluster"))
+    return packing.pack(stored(sized, "sizes"))
