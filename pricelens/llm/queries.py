@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import lines, mixing, packing, personal_data, simhash, spotsigs, tokens
+from pricelens.llm import language, lines, mixing, packing, personal_data, simhash, spotsigs, tokens
 from pricelens.llm.common import read_table, stored, word_count
 from pricelens.llm.ordering import map_with_next
 from pricelens.session import fresh_dir
@@ -89,3 +89,12 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
     sized = read_table(spark, root, "documents").select(
         "doc_id", "source", word_count(text).alias("size"), F.xxhash64("text").alias("cluster"))
     return packing.pack(stored(sized, "sizes"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict each document's language by a model that is fitted on four fifths of the documents."""
+    docs = read_table(spark, root, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    model = language.train(docs.where(fold != 0))
+    found = language.predict(docs, model)
+    return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
