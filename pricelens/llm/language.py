@@ -205,3 +205,17 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+    """``docs`` without the rows whose language is undetermined or whose score is below ``min_score``."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                found = identify(some.column(place).to_pylist(), model)
+                yield some.filter(pa.array([name != UNDETERMINED and score >= min_score for name, score in found]))
+
+    return docs.mapInArrow(run, docs.schema)

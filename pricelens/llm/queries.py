@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import language, lines, mixing, packing, personal_data, simhash, spotsigs, tokens
+from pricelens.llm import language, lines, mixing, neighbours, packing, passages, personal_data, simhash, spotsigs, tokens
 from pricelens.llm.common import read_table, stored, word_count
 from pricelens.llm.ordering import map_with_next
 from pricelens.session import fresh_dir
@@ -98,3 +98,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(fold != 0))
     found = language.predict(docs, model)
     return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    table = read_table(spark, root, "embeddings").withColumnRenamed("embedding", "vec")
+    return neighbours.nearest(table, F.col("vec_id") % 100 == 0, count=10)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read_table(spark, root, "documents"), min_words=50, min_similarity=0.8)
