@@ -53,12 +53,12 @@ class Grammar:
         return np.diff(total[np.concatenate(([0], self.ends))])
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4, min_gain: float = 0.05) -> Grammar:
+def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4, min_gain: float = 0.1) -> Grammar:
     """Build the grammar of ``ids``, whose documents end at ``ends``; all ids lie below ``base``.
 
     Each pass counts the pairs of neighbours and replaces the frequent ones,
-    the most frequent first where they overlap.  Passes go on while they
-    shorten the sequence by at least ``min_gain``.  Pairs are counted in a
+    the most frequent first where they overlap.  The first pass that
+    shortens the sequence by less than ``min_gain`` is the last.  Pairs are counted in a
     table of slots; pairs that share a slot take turns, as its key changes
     with every pass.  No pair crosses the end of a document.
     """
@@ -66,22 +66,23 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4, mi
     final = np.zeros(len(seq), bool)
     final[ends[ends > 0] - 1] = True
     rules, levels, total = [], [], 0
-    while len(seq) > 1:
+    gain = 1.0
+    while len(seq) > 1 and gain >= min_gain:
         pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
         key = np.uint64(0x9E3779B97F4A7C15 + 2 * len(levels))
         slot = ((pair * key) >> np.uint64(_SHIFT)).astype(np.int64)
         holder = np.zeros(_SLOTS, np.uint64)
         holder[slot] = pair
-        known = (holder[slot] == pair) & ~final[:-1]
-        uses = np.bincount(slot[known], minlength=_SLOTS)
-        rank = np.where(known, uses[slot], 0)
-        rank[rank < min_uses] = 0
-        around = np.concatenate(([0], rank, [0]))
-        taken = (rank > around[:-2]) & (rank >= around[2:])
-        uses = np.bincount(slot[taken], minlength=_SLOTS)
-        taken &= uses[slot] >= min_uses
-        at = np.flatnonzero(taken)
-        if len(at) < max(1, min_gain * len(seq)):
+        known = holder[slot] == pair
+        known &= ~final[:-1]
+        uses = np.bincount(slot[known], minlength=_SLOTS).astype(np.int32)
+        uses[uses < min_uses] = 0
+        rank = np.zeros(len(slot) + 2, np.int32)
+        np.multiply(uses[slot], known, out=rank[1:-1])
+        at = np.flatnonzero((rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))
+        uses = np.bincount(slot[at], minlength=_SLOTS)
+        at = at[uses[slot[at]] >= min_uses]
+        if not len(at):
             break
         used = np.flatnonzero(uses >= min_uses)
         number = np.zeros(_SLOTS, np.uint32)
@@ -93,6 +94,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4, mi
         final[at] = final[at + 1]
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
+        gain = len(at) / len(seq)
         seq, final = seq[keep], final[keep]
     every = np.concatenate(rules) if rules else np.empty((0, 2), np.uint32)
     lengths = np.ones(base + total, np.int64)

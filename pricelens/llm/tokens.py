@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,11 @@ from pricelens.llm.repair import Grammar, compress
 END_ID = 0
 #: Ids that share one grammar.
 BLOCK_IDS = 1 << 20
-_KNOWN_WORDS = 600_000
+_KNOWN_WORDS = 1_000_000
 #: How byte-level tokenizers cut a text before they merge bytes.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _PARTS = {"symbols": np.uint32, "ends": np.int64, "rules": np.uint32, "levels": np.int64, "lengths": np.int64}
-_SCHEMA = "shard int, block int, doc_ids array<long>, n_tokens long, base long, " + ", ".join(f"{p} binary" for p in _PARTS)
+_SCHEMA = "shard int, before long, doc_ids array<long>, n_tokens long, base long, " + ", ".join(f"{p} binary" for p in _PARTS)
 
 
 class WordEncoder:
@@ -44,49 +45,64 @@ class WordEncoder:
                                  *range(0xE000, 0x110000, 0x1000))))
         marks = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
         self.marks = dict(zip(text.encode(), marks))
-        self._clear()
-
-    def _clear(self) -> None:
+        self.stops = {stop: self._piece(stop)[0] for stop in ".,"}
         self.number: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep the words that came first, the frequent ones among them."""
+        kept = _KNOWN_WORDS // 2
+        self.number = dict(islice(self.number.items(), kept))
+        self.starts = self.starts[:kept + 1].copy()
+        self.ids = self.ids[:self.starts[-1]].copy()
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _piece(self, piece: str) -> list[int]:
+        if not (piece.isascii() and piece[1:].isalnum()):
+            piece = piece.encode().decode("latin-1").translate(self.marks)
+        elif piece[0] == " ":  # most marks of ASCII are the characters themselves
+            piece = self.marks[32] + piece[1:]
+        return [t.id for t in self.model.tokenize(piece)]
+
     def _encode_word(self, word: str) -> list[int]:
-        pieces = [" " + word] if word.isalpha() else _PIECES.findall(" " + word)
-        found = []
-        for piece in pieces:
-            if piece.isascii() and piece[1:].isalnum():  # most marks of ASCII are the characters themselves
-                piece = self.marks[ord(piece[0])] + piece[1:]
-            else:
-                piece = piece.encode().decode("latin-1").translate(self.marks)
-            found += [t.id for t in self.model.tokenize(piece)]
-        return found
+        if word.isalpha():
+            return self._piece(" " + word)
+        if word[-1:] in self.stops and word[:-1].isalpha():
+            number = self.number.get(word[:-1])
+            if number is not None and number + 1 < len(self.starts):
+                return [*self.ids[self.starts[number]:self.starts[number + 1]].tolist(), self.stops[word[-1]]]
+            return [*self._piece(" " + word[:-1]), self.stops[word[-1]]]
+        return [i for piece in _PIECES.findall(" " + word) for i in self._piece(piece)]
 
     def _learn(self, words: list[str]) -> None:
         new = list(map(self._encode_word, words))
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + ends))
-        self.ids = np.concatenate((self.ids, np.fromiter((i for one in new for i in one), np.uint32, int(ends[-1]))))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(new), np.uint32, int(ends[-1]))))
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         plain = [not ("  " in t or any(s in t for s in self.special)) for t in texts]
         split = [t.split(" ") if p else [t] for t, p in zip(texts, plain)]
         heads = self._encode([words[0] for words in split])
         if len(self.number) > _KNOWN_WORDS:
-            self._clear()
-        if missing := {w for words in split for w in words[1:]}.difference(self.number):
-            self._learn(sorted(missing))
-        return [np.concatenate((np.array(head, np.uint32), self._look_up(words[1:]))) for head, words in zip(heads, split)]
-
-    def _look_up(self, words: list[str]) -> np.ndarray:
-        word = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            self._forget()
+        sizes = [len(words) - 1 for words in split]
+        words = [w for words in split for w in words[1:]]
+        word = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(word < 0)):
+            unknown = [words[n] for n in missing.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            word[missing] = np.fromiter(map(self.number.__getitem__, unknown), np.int64, len(unknown))
         start, size = self.starts[word], self.starts[word + 1] - self.starts[word]
-        shift = np.repeat(start - np.cumsum(size) + size, size)
-        return self.ids[shift + np.arange(len(shift))]
+        ends = np.cumsum(size)
+        ids = self.ids[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.concatenate(([0], ends))[np.cumsum([0, *sizes])].tolist()
+        return [np.concatenate((np.array(head, np.uint32), ids[a:b])) for head, a, b in zip(heads, cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -116,19 +132,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
-    def block(shard: int, number: int, doc_ids: list, parts: list[np.ndarray], base: int) -> pa.RecordBatch:
+    def block(shard: int, before: int, doc_ids: list, parts: list[np.ndarray], base: int) -> pa.RecordBatch:
         ids = np.concatenate(parts)
         made = compress(ids, np.cumsum([len(p) for p in parts]), base)
-        columns = [shard, number, doc_ids, len(ids), base] + [getattr(made, p).astype(t).tobytes() for p, t in _PARTS.items()]
-        kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64()] + [pa.binary()] * len(_PARTS)
-        names = ["shard", "block", "doc_ids", "n_tokens", "base", *_PARTS]
+        columns = [shard, before, doc_ids, len(ids), base] + [getattr(made, p).astype(t).tobytes() for p, t in _PARTS.items()]
+        kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64()] + [pa.binary()] * len(_PARTS)
+        names = ["shard", "before", "doc_ids", "n_tokens", "base", *_PARTS]
         return pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(columns, kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         shard, encoder = TaskContext.get().partitionId(), _encoder(definition)
-        base, number, held = max(encoder.size, end_id + 1), 0, 0
+        base, before, held = max(encoder.size, end_id + 1), 0, 0
         doc_ids, parts = [], []
         for batch in batches:
             for some, texts in _small_lists(batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]):
@@ -137,10 +153,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                     parts.append(np.append(ids, np.uint32(end_id)))
                     held += len(ids) + 1
                     if held >= BLOCK_IDS:
-                        yield block(shard, number, doc_ids, parts, base)
-                        doc_ids, parts, held, number = [], [], 0, number + 1
+                        yield block(shard, before, doc_ids, parts, base)
+                        doc_ids, parts, held, before = [], [], 0, before + held
         if parts:
-            yield block(shard, number, doc_ids, parts, base)
+            yield block(shard, before, doc_ids, parts, base)
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id", "text")
@@ -161,13 +177,10 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
 
 def _expanded(spark: SparkSession, path: str, columns: str, *make) -> DataFrame:
     blocks = spark.read.schema(_SCHEMA).parquet(path)
-    # starts come from sums: first over shards, of which there are as many as files, then within each
+    # a block knows the ids before it in its shard; those of earlier shards are summed, one row per file
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = shards.select("shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("shard_start"))
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("start")).join(
-        shards, "shard").select("shard", "block", (F.col("start") + F.col("shard_start")).alias("start"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("shard_start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +192,8 @@ def _expanded(spark: SparkSession, path: str, columns: str, *make) -> DataFrame:
                 counts = grammar.token_counts()
                 ends = np.cumsum(counts)
                 ids = np.split(grammar.expand(), ends[:-1])
-                doc_ids, start = one["doc_ids"].values, one["start"].as_py()
+                doc_ids, start = one["doc_ids"].values, one["shard_start"].as_py() + one["before"].as_py()
                 names = ["doc_id", "start", *(c.split()[0] for c in columns.split(", "))]
                 yield pa.RecordBatch.from_arrays([doc_ids, pa.array(start + ends - counts), *(f(ids) for f in make)], names)
 
-    return blocks.join(starts, ["shard", "block"]).mapInArrow(run, f"doc_id long, start long, {columns}")
+    return blocks.join(F.broadcast(starts), "shard").mapInArrow(run, f"doc_id long, start long, {columns}")
