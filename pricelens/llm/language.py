@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ UNDETERMINED = "und"
 FEATURES = 1 << 16
 #: Longer lines are labelled in runs of so many words.
 LONGEST_CHAIN = 512
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 600_000
 _SWITCH_EVERY = 40
 
 
@@ -37,8 +38,9 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Scores of each language for each word; those of known words are kept."""
-        if len(self.known) > _KNOWN_WORDS:
-            self.known, self.scores = {}, None
+        if len(self.known) > _KNOWN_WORDS:  # the words that came first are the frequent ones
+            kept = _KNOWN_WORDS // 2
+            self.known, self.scores = dict(islice(self.known.items(), kept)), self.scores[:kept].copy()
         if new := set(words).difference(self.known):
             new = sorted(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -59,7 +61,6 @@ def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     text = f"^{word}$".encode("utf-8", "surrogatepass")
     crc, n = zlib.crc32, len(text)
     found = [crc(text[i:i + 3]) % FEATURES for i in range(n - 2)]
-    found += [crc(text[i:i + 2], 2) % FEATURES for i in range(n - 1)]
     found += [crc(text[:4], 3) % FEATURES, crc(text[-4:], 4) % FEATURES]
     if languages := lexicon.get(word):
         found.append(crc(b"lexicon %d" % languages) % FEATURES)
@@ -155,7 +156,7 @@ def fit(texts: list[tuple[str, str]], rounds: int = 60, chains: int = 3000, chai
     return LanguageModel(languages, weights, transitions, lexicon)
 
 
-def train(labelled: DataFrame, max_docs: int = 3000) -> LanguageModel:
+def train(labelled: DataFrame, max_docs: int = 2000) -> LanguageModel:
     """Fit a model on a random sample of about ``max_docs`` rows of ``text`` and ``lang``; null rows are left out."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     share = min(1.0, max_docs / max(1, labelled.where("lang IS NOT NULL").count()))
