@@ -1,10 +1,6 @@
-"""Column-level helpers: rounding, text parsing, exact sums and number formatting."""
+"""Column-level helpers: rounding, text parsing and number formatting."""
 
 from pricelens.functions.numeric import (
-    DECIMAL_INDEX,
-    DECIMAL_PRICE,
-    DECIMAL_WEIGHT,
-    as_double,
     r2,
     r4,
     round_half_even,
@@ -19,10 +15,6 @@ from pricelens.functions.text import (
 )
 
 __all__ = [
-    "DECIMAL_INDEX",
-    "DECIMAL_PRICE",
-    "DECIMAL_WEIGHT",
-    "as_double",
     "parse_decimal_text",
     "parse_id_text",
     "parse_quote_day",

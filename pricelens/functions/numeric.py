@@ -5,21 +5,13 @@ next, so rounding must be bit-for-bit stable.  ``rint(x * 10^k) / 10^k`` gives
 the same doubles as the usual array-library rounding; Spark's ``round`` rounds
 half up and ``bround`` rounds the decimal image, and both differ on near-ties.
 
-Weighted sums are taken over decimals so that the result does not depend on
-how rows are split over partitions; the sums are then turned back into doubles
-through their decimal text, which is correctly rounded.
+Weighted sums are taken over doubles, so prices of any size pass; their last
+digits may depend on how rows are split over partitions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal images used for exact sums: rounded indices have four places,
-# weights four (eight after multiplying two), prices up to six.
-DECIMAL_INDEX = "decimal(18,4)"
-DECIMAL_WEIGHT = "decimal(16,8)"
-DECIMAL_PRICE = "decimal(18,6)"
-
-
 def round_half_even(col: Column, places: int) -> Column:
     """Round a double half to even at ``places`` decimals, as array libraries do."""
     scale = float(10**places)
@@ -36,17 +28,6 @@ def r2(col: Column) -> Column:
     return round_half_even(col, 2)
 
 
-def as_double(col: Column) -> Column:
-    """Convert an exact decimal to the nearest double (through its text)."""
-    return col.cast("string").cast("double")
-
-
-def exact(col: Column, decimal_type: str) -> Column:
-    """Decimal image of a double for an exact sum."""
-    return col.cast(decimal_type)
-
-
 def weighted_mean(num: Column, den: Column) -> Column:
-    """``r4(num / den)`` from exact decimal sums; null when ``den`` is 0 or null."""
-    d = as_double(den)
-    return F.when(d != 0, r4(as_double(num) / d))
+    """``r4(num / den)``; null when ``den`` is 0 or null."""
+    return F.when(den != 0, r4(num / den))

@@ -145,7 +145,8 @@ def approx_daily_distinct_products(spark, root):
 
 def validate_columns(spark, root):
     """Required quote columns present and price text numeric."""
-    return quality.validate_columns(_inputs(spark, root).quotes)
+    # the files' own columns: a declared schema would supply those that are missing
+    return quality.validate_columns(spark.read.parquet(f"{root}/price_quotes.parquet"))
 
 
 # ---- hierarchy --------------------------------------------------------------

@@ -8,7 +8,7 @@ the ``lag`` and the whole-history statistics.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import DECIMAL_INDEX, DECIMAL_PRICE, as_double, r4
+from pricelens.functions import r4
 
 
 
@@ -36,29 +36,15 @@ def price_change(sku: DataFrame) -> DataFrame:
     return with_previous_price(sku).select("product_id", "dt", "price", "prev_price", "change_rate")
 
 
-def _moments(value: Column, decimal_type: str, scale: int, window=None):
-    """Count, mean and sample standard deviation from exact decimal sums.
-
-    ``var = (n * sum(x^2) - sum(x)^2) / (n * (n - 1))`` is computed exactly in
-    decimals and only the final ratio and square root in doubles.
-    """
-    x = value.cast(decimal_type)
-    agg = (lambda c: c.over(window)) if window is not None else (lambda c: c)
-    n = agg(F.count(value))
-    s1 = agg(F.sum(x))
-    s2 = agg(F.sum(x * x))
-    numer = F.lit(n).cast("decimal(10,0)") * s2.cast(f"decimal(28,{2 * scale})") - (
-        s1.cast(f"decimal(19,{scale})") * s1.cast(f"decimal(19,{scale})")
-    )
-    mean = as_double(s1) / n
-    var = as_double(numer) / (n * (n - 1))
-    std = F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
-    return n, mean, std
+def _moments(value: Column, window=None):
+    """Count, mean and sample standard deviation (null for one row)."""
+    found = F.count(value), F.avg(value), F.stddev_samp(value)
+    return found if window is None else tuple(c.over(window) for c in found)
 
 
 def price_moments_over_history(sku: DataFrame) -> DataFrame:
     """Add ``hist_n``, ``hist_avg`` and ``hist_std`` (0 for one row) of the product's whole price history."""
-    n, mean, std = _moments(F.col("price"), DECIMAL_PRICE, 6, whole_history())
+    n, mean, std = _moments(F.col("price"), whole_history())
     return sku.withColumn("hist_n", n).withColumn("hist_avg", mean).withColumn(
         "hist_std", F.coalesce(std, F.lit(0.0))
     )
@@ -66,8 +52,8 @@ def price_moments_over_history(sku: DataFrame) -> DataFrame:
 
 def product_history_stats(sku: DataFrame) -> DataFrame:
     """One row per product: price and index statistics over its whole observed history."""
-    pn, pmean, pstd = _moments(F.col("price"), DECIMAL_PRICE, 6)
-    _, imean, istd = _moments(F.col("price_index"), DECIMAL_INDEX, 4)
+    pn, pmean, pstd = _moments(F.col("price"))
+    _, imean, istd = _moments(F.col("price_index"))
     first = F.min_by(F.struct("target_name", "category_l1", "base_price"), F.col("dt"))
     return sku.groupBy("product_id").agg(
         first.alias("_first"),

@@ -153,8 +153,8 @@ def normalize_weights(products: DataFrame) -> DataFrame:
     p = products.filter(F.col("category_id").isNotNull()).select(
         "product_id", "category_id", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight")
     )
-    totals = p.groupBy("category_id").agg(F.sum(F.col("weight").cast("decimal(26,8)")).alias("_total"))
-    total = F.col("_total").cast("string").cast("double")
+    totals = p.groupBy("category_id").agg(F.sum(F.col("weight")).alias("_total"))
+    total = F.col("_total")
     return p.join(totals, "category_id").select(
         "product_id",
         "category_id",

@@ -1,7 +1,7 @@
 """Fixed-base price indices: product, category levels, market and Fisher.
 
 Each level is rounded half to even at four places before the next level
-uses it.  Weighted means are taken over exact decimal sums, so a level does
+uses it.  Weighted means are taken over sums, so a level does
 not depend on how its rows are spread over partitions; every aggregate is a
 partial (map-side) plus final hash aggregate keyed by day and category.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.functions import DECIMAL_INDEX, DECIMAL_PRICE, DECIMAL_WEIGHT, as_double, r4
+from pricelens.functions import r4
 from pricelens.functions.numeric import weighted_mean
 from pricelens.operators.hierarchy import category_nodes, l1_nodes, l2_nodes, prefix_candidate
 
@@ -46,12 +46,10 @@ SKU_COLUMNS = [
     "category_l1",
 ]
 
-_W12 = "decimal(20,8)"
-
 
 def _iw(index_col: str, weight_col: str):
-    """Exact product of a rounded index and a weight."""
-    return F.col(index_col).cast(DECIMAL_INDEX) * F.col(weight_col).cast(DECIMAL_WEIGHT)
+    """Product of a rounded index and a weight."""
+    return F.col(index_col) * F.col(weight_col)
 
 
 def sku_index(detail: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def category_l2_index(sku: DataFrame, categories: DataFrame) -> DataFrame:
     """Per day and L2 node: weighted mean of product indices, product count, L2 weight."""
     agg = sku.groupBy("dt", "category_id_l2").agg(
         F.sum(_iw("price_index", "index_weight")).alias("_num"),
-        F.sum(F.col("index_weight").cast(DECIMAL_WEIGHT)).alias("_den"),
+        F.sum(F.col("index_weight")).alias("_den"),
         F.count(F.lit(1)).alias("product_count"),
     )
     dims = F.broadcast(
@@ -106,7 +104,7 @@ def category_l1_index(sku: DataFrame, categories: DataFrame) -> DataFrame:
     """Per day and L1 node, straight from product indices; weight is the day's sum of weights."""
     agg = sku.groupBy("dt", "category_id_l1").agg(
         F.sum(_iw("price_index", "index_weight")).alias("_num"),
-        F.sum(F.col("index_weight").cast(DECIMAL_WEIGHT)).alias("_den"),
+        F.sum(F.col("index_weight")).alias("_den"),
         F.count(F.lit(1)).alias("product_count"),
     )
     dims = F.broadcast(l1_nodes(categories).select(F.col("category_id_l1").alias("_l1"), "category_l1"))
@@ -117,7 +115,7 @@ def category_l1_index(sku: DataFrame, categories: DataFrame) -> DataFrame:
         "dt",
         weighted_mean(F.col("_num"), F.col("_den")).alias("price_index"),
         "product_count",
-        as_double(F.col("_den")).alias("index_weight"),
+        F.col("_den").alias("index_weight"),
     )
 
 
@@ -136,9 +134,9 @@ def overall_index(l2: DataFrame, categories: DataFrame) -> DataFrame:
         categories,
         "_l2id",
     ).filter(F.col("_w1").isNotNull() & F.col("index_weight").isNotNull())
-    w12 = (F.col("_w1").cast(DECIMAL_WEIGHT) * F.col("index_weight").cast(DECIMAL_WEIGHT)).cast(_W12)
+    w12 = F.col("_w1") * F.col("index_weight")
     agg = rows.groupBy("dt").agg(
-        F.sum(F.col("price_index").cast(DECIMAL_INDEX) * w12).alias("_num"),
+        F.sum(F.col("price_index") * w12).alias("_num"),
         F.sum(w12).alias("_den"),
     )
     return agg.select(
@@ -157,13 +155,13 @@ def fisher_index(detail: DataFrame) -> DataFrame:
     Both legs use the same weights and basket, so the value equals the
     fixed-basket ratio; the square root is kept to match the published formula.
     """
-    w = F.col("weight").cast(DECIMAL_WEIGHT)
+    w = F.col("weight")
     agg = detail.groupBy("dt").agg(
-        F.sum(w * F.col("price").cast(DECIMAL_PRICE)).alias("_cur"),
-        F.sum(w * F.col("base_price").cast(DECIMAL_PRICE)).alias("_base"),
+        F.sum(w * F.col("price")).alias("_cur"),
+        F.sum(w * F.col("base_price")).alias("_base"),
     )
-    base = as_double(F.col("_base"))
-    ratio = as_double(F.col("_cur")) / base
+    base = F.col("_base")
+    ratio = F.col("_cur") / base
     return agg.select(
         F.lit(config.FISHER).alias("index_type"),
         F.lit(config.OVERALL_TARGET_ID).alias("target_id"),
@@ -178,7 +176,7 @@ def category_leaf_index(sku: DataFrame, categories: DataFrame, divisor: int = 10
     """Per day and leaf id as written on the quote, labelled with the L2 node found by id arithmetic."""
     agg = sku.filter(F.col("category_id").isNotNull()).groupBy("dt", "category_id").agg(
         F.sum(_iw("price_index", "index_weight")).alias("_num"),
-        F.sum(F.col("index_weight").cast(DECIMAL_WEIGHT)).alias("_den"),
+        F.sum(F.col("index_weight")).alias("_den"),
         F.count(F.lit(1)).alias("product_count"),
     )
     l2 = F.broadcast(
@@ -197,7 +195,7 @@ def category_leaf_index(sku: DataFrame, categories: DataFrame, divisor: int = 10
             weighted_mean(F.col("_num"), F.col("_den")).alias("price_index"),
             "product_count",
             "leaf_weight",
-            as_double(F.col("_den")).alias("weight_sum"),
+            F.col("_den").alias("weight_sum"),
         )
     )
 
@@ -207,7 +205,7 @@ def category_l1_from_l2(l2: DataFrame, categories: DataFrame) -> DataFrame:
     rows = l2.filter(F.col("price_index").isNotNull() & F.col("index_weight").isNotNull())
     agg = rows.groupBy("dt", "category_id_l1").agg(
         F.sum(_iw("price_index", "index_weight")).alias("_num"),
-        F.sum(F.col("index_weight").cast(DECIMAL_WEIGHT)).alias("_den"),
+        F.sum(F.col("index_weight")).alias("_den"),
         F.sum("product_count").alias("product_count"),
     )
     dims = F.broadcast(
@@ -227,15 +225,15 @@ def _overall_over_leaves(leaf: DataFrame, categories: DataFrame, w2: str, defaul
     rows = _with_l1_weight(leaf, categories, "category_id_l2").filter(
         F.col("price_index").isNotNull() & F.col("_w1").isNotNull() & F.col(w2).isNotNull()
     )
-    w12 = (F.col("_w1").cast(DECIMAL_WEIGHT) * F.col(w2).cast("decimal(18,8)")).cast(_W12)
+    w12 = (F.col("_w1") * F.col(w2))
     agg = rows.groupBy("dt").agg(
-        F.sum(F.col("price_index").cast(DECIMAL_INDEX) * w12).alias("_num"),
+        F.sum(F.col("price_index") * w12).alias("_num"),
         F.sum(w12).alias("_den"),
     )
-    den = as_double(F.col("_den"))
-    value = F.when(den != 0, r4(as_double(F.col("_num")) / den))
+    den = F.col("_den")
+    value = F.when(den != 0, r4(F.col("_num") / den))
     if default_100:
-        value = F.when(den > 0, r4(as_double(F.col("_num")) / den)).otherwise(F.lit(100.0))
+        value = F.when(den > 0, r4(F.col("_num") / den)).otherwise(F.lit(100.0))
     return agg.select("dt", value.alias("price_index"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.functions import DECIMAL_INDEX, DECIMAL_PRICE, as_double, parse_decimal_text, r2, r4
+from pricelens.functions import parse_decimal_text, r2, r4
 from pricelens.operators.ranking import attach_scalars, cumulative_counts
 
 REQUIRED_QUOTE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date")
@@ -171,23 +171,14 @@ def change_statistics(idx: DataFrame) -> DataFrame:
     changes = idx.filter((F.col("index_type") == config.SKU) & F.col("mom_change_rate").isNotNull()).select(
         F.col("mom_change_rate").alias("v")
     )
-    x = F.col("v").cast(DECIMAL_INDEX)
     stats = changes.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("_s1"),
-        F.sum(x * x).alias("_s2"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
         F.count_if(F.abs(F.col("v")) > 50).alias("_extreme"),
     )
-    n = F.col("n")
-    numer = n.cast("decimal(10,0)") * F.col("_s2").cast("decimal(28,8)") - (
-        F.col("_s1").cast("decimal(19,4)") * F.col("_s1").cast("decimal(19,4)")
-    )
     base = stats.select(
-        "n",
-        F.when(n > 0, as_double(F.col("_s1")) / n).alias("mean"),
-        F.when(n > 1, F.sqrt(F.greatest(as_double(numer) / (n * (n - 1)), F.lit(0.0)))).alias("std"),
-        F.when(n > 0, F.col("_extreme") * 100.0 / n).alias("extreme_pct"),
-    )
+        "n", "mean", "std", F.when(F.col("n") > 0, F.col("_extreme") * 100.0 / F.col("n")).alias("extreme_pct"))
     q = exact_quantiles(changes, "v", [0.25, 0.5, 0.75]).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
@@ -242,7 +233,7 @@ def daily_detail_profile(detail: DataFrame) -> DataFrame:
     return detail.groupBy("dt", "category_id_l1").agg(
         F.first("category_l1").alias("category_l1"),
         F.countDistinct("product_id").alias("products"),
-        r2(as_double(F.sum(F.col("price").cast(DECIMAL_PRICE))) / F.count(F.lit(1))).alias("avg_price"),
+        r2(F.sum(F.col("price")) / F.count(F.lit(1))).alias("avg_price"),
     )
 
 
@@ -252,10 +243,10 @@ def daily_sku_profile(idx: DataFrame) -> DataFrame:
     sku = idx.filter(F.col("index_type") == config.SKU)
     return sku.groupBy("dt").agg(
         F.count(F.lit(1)).alias("sku_rows"),
-        r2(as_double(F.sum(F.col("price_index").cast(DECIMAL_INDEX))) / F.count("price_index")).alias("avg_index"),
+        r2(F.sum(F.col("price_index")) / F.count("price_index")).alias("avg_index"),
         F.when(
             F.count("mom_change_rate") > 0,
-            r4(as_double(F.sum(F.col("mom_change_rate").cast(DECIMAL_INDEX))) / F.count("mom_change_rate")),
+            r4(F.sum(F.col("mom_change_rate")) / F.count("mom_change_rate")),
         ).alias("avg_change"),
     )
 
@@ -269,7 +260,7 @@ def daily_category_profile(idx: DataFrame) -> DataFrame:
         F.countDistinct("target_id").alias("categories"),
         F.when(
             F.count("price_index") > 0,
-            r2(as_double(F.sum(F.col("price_index").cast(DECIMAL_INDEX))) / F.count("price_index")),
+            r2(F.sum(F.col("price_index")) / F.count("price_index")),
         ).alias("avg_index"),
     )
 

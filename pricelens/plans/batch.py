@@ -156,7 +156,7 @@ def serving_refresh(spark: SparkSession, root: str, out: str | None = None, pref
         "products": conform(tables.products(spark, root), ("category_id",)),
         "categories": conform(
             tables.categories(spark, root).withColumn("parent", parse_id_text(F.col("parent")).cast("string")),
-            ("parent",),
+            ("category_id", "parent"),
         ),
         "index": conform(idx, ("category_id", "category_id_l2", "category_id_l1")),
         "anomalies": conform(an),
@@ -186,17 +186,15 @@ WAREHOUSE_STEPS = {
         FROM dwd""",
     "dws_category_l2": """
         SELECT s.dt, s.category_id_l2, count(DISTINCT s.product_id) AS product_count,
-               CASE WHEN sum(CAST(s.index_weight AS DECIMAL(16,8))) <> 0 THEN
-                 rint(CAST(CAST(sum(CAST(s.price_index AS DECIMAL(18,4)) * CAST(s.index_weight AS DECIMAL(16,8)))
-                   AS STRING) AS DOUBLE) / CAST(CAST(sum(CAST(s.index_weight AS DECIMAL(16,8))) AS STRING) AS DOUBLE)
+               CASE WHEN sum(s.index_weight) <> 0 THEN
+                 rint(sum(s.price_index * s.index_weight) / sum(s.index_weight)
                    * 10000) / 10000 END AS price_index,
                max(c.weight) AS index_weight
         FROM dws_sku s JOIN dim_categories c ON c.category_id = s.category_id_l2 AND c.hierarchy = 2
         GROUP BY s.dt, s.category_id_l2""",
     "dws_category_l1": """
         SELECT l2.dt, l2.l1 AS category_id_l1, sum(l2.product_count) AS product_count,
-               rint(CAST(CAST(sum(CAST(l2.price_index AS DECIMAL(18,4)) * CAST(l2.index_weight AS DECIMAL(16,8)))
-                 AS STRING) AS DOUBLE) / CAST(CAST(sum(CAST(l2.index_weight AS DECIMAL(16,8))) AS STRING) AS DOUBLE)
+               rint(sum(l2.price_index * l2.index_weight) / sum(l2.index_weight)
                  * 10000) / 10000 AS price_index
         FROM (SELECT d.*, c.parent_id AS l1 FROM dws_category_l2 d
               JOIN dim_categories c ON c.category_id = d.category_id_l2) l2
@@ -205,9 +203,8 @@ WAREHOUSE_STEPS = {
     "ads_fisher": """
         SELECT dt, rint(sqrt(r * r) * 100 * 10000) / 10000 AS price_index
         FROM (SELECT dt,
-                     CAST(CAST(sum(CAST(weight AS DECIMAL(16,8)) * CAST(price AS DECIMAL(18,6))) AS STRING) AS DOUBLE)
-                     / CAST(CAST(sum(CAST(weight AS DECIMAL(16,8)) * CAST(base_price AS DECIMAL(18,6))) AS STRING)
-                       AS DOUBLE) AS r
+                     sum(weight * price)
+                     / sum(weight * base_price) AS r
               FROM dwd GROUP BY dt)""",
 }
 
@@ -270,6 +267,10 @@ def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None)
 
 # ---- export -----------------------------------------------------------------------------
 
+#: CSV settings under which padded names, quotes and line breaks come back as they were.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def index_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The whole index table as UTF-8 CSV with a header, globally ordered; rows with their line number.
 
@@ -279,11 +280,11 @@ def index_csv_export(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or fresh_dir(spark, "export")
     idx = full_index_build(spark, root, f"{out}/build")
     order = ["index_type", "target_id", "dt"]
-    idx.orderBy(*order).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(f"{out}/csv")
+    idx.orderBy(*order).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").options(**EXACT_TEXT).csv(f"{out}/csv")
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in idx.schema.fields]
     )
-    text = spark.read.schema(schema).option("header", True).csv(f"{out}/csv")
+    text = spark.read.schema(schema).option("header", True).option("multiLine", True).options(**EXACT_TEXT).csv(f"{out}/csv")
     numbered = cumulative_counts(text.withColumn("_one", F.lit(1)), order, "_one")
     return numbered.select((F.col("_start") + 1).alias("line"), *indices.INDEX_COLUMNS)
 
@@ -356,11 +357,12 @@ def compact_month(spark: SparkSession, path: str, month: str, staging: str, file
     start = _dt.date.fromisoformat(f"{month}-01")
     end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     rows = spark.read.parquet(path).filter((F.col("dt") >= F.lit(start)) & (F.col("dt") < F.lit(end)))
-    rows.repartition(files, "dt").sortWithinPartitions("dt", "product_id").write.mode("overwrite").partitionBy(
+    spread = ["dt", F.pmod(F.xxhash64("product_id", "line_no"), F.lit(files))]
+    rows.repartition(*spread).sortWithinPartitions("dt", "product_id").write.mode("overwrite").partitionBy(
         "dt"
     ).parquet(staging)
     staged = spark.read.parquet(staging)
-    staged.repartition(files, "dt").sortWithinPartitions("dt", "product_id").write.mode("overwrite").option(
+    staged.repartition(*spread).sortWithinPartitions("dt", "product_id").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("dt").parquet(path)
     delete_own_path(spark, staging)

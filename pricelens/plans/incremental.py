@@ -80,10 +80,10 @@ def _rewrite_next_rows(spark, store, day, day_stored, before, staging) -> None:
     stored = spark.read.parquet(store)
     later = stored.filter(F.col("dt") > F.lit(day))
     first_after = later.groupBy(*SERIES).agg(F.min("dt").alias("_next"))
-    today = day_stored.select(*SERIES, F.col("price_index").alias("_today"))
+    today = day_stored.select(*SERIES, F.col("price_index").alias("_today"), F.lit(True).alias("_touched"))
     prev = first_after.join(today, SERIES, "left").join(before, SERIES, "left").select(
-        *SERIES, "_next", F.coalesce(F.col("_today"), F.col("_prev")).alias("_base"),
-        F.col("_today").isNotNull().alias("_touched"),
+        *SERIES, "_next", F.when(F.col("_touched"), F.col("_today")).otherwise(F.col("_prev")).alias("_base"),
+        F.coalesce("_touched", F.lit(False)).alias("_touched"),
     )
     touched_days = prev.select(F.col("_next").alias("dt")).distinct()
     affected = stored.join(F.broadcast(touched_days), "dt", "left_semi")

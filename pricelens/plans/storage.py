@@ -4,6 +4,7 @@ Deletion is limited to folders a job created itself in the same run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,10 +30,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
 
     ``replace='static'`` replaces the whole table (a full rebuild);
     ``replace='dynamic'`` replaces only the partitions present in ``df``.
-    Rows are clustered by the partition columns first so each partition gets
-    few files.
+    Rows are gathered by the partition columns first, so each partition gets few
+    files.  One task writes a partition up to 200 shuffle partitions; where
+    more are set for larger data, as many more tasks share it.
     """
-    out = df.repartition(*partition_cols)
+    tasks = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 200)
+    rest = [c for c in df.columns if c not in partition_cols]
+    share = [F.pmod(F.xxhash64(*rest), F.lit(tasks))] if tasks > 1 and rest else []
+    out = df.repartition(*partition_cols, *share)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (

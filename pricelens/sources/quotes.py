@@ -93,11 +93,11 @@ def daily_price_profile(quotes: DataFrame) -> DataFrame:
 
 
 def _exact_mean_r2(value):
-    from pricelens.functions.numeric import DECIMAL_PRICE, as_double, r2
+    from pricelens.functions.numeric import r2
 
-    total = F.sum(value.cast(DECIMAL_PRICE))
+    total = F.sum(value)
     n = F.count(value)
-    return F.when(n > 0, r2(as_double(total) / n))
+    return F.when(n > 0, r2(total / n))
 
 
 def approx_daily_distinct_products(quotes: DataFrame, lg_config_k: int = 14) -> DataFrame:
