@@ -181,39 +181,50 @@ def serving_refresh(spark: SparkSession, root: str, out: str | None = None, pref
 
 WAREHOUSE_STEPS = {
     "dws_sku": """
-        SELECT product_id, product_name, category_id, category_id_l2, category_id_l1, dt, price, base_price,
-               rint(price / base_price * 100 * 10000) / 10000 AS price_index, weight AS index_weight
-        FROM dwd""",
+        WITH priced AS (
+            SELECT 'SKU' AS index_type, CAST(product_id AS string) AS target_id, product_name AS target_name,
+                   product_id, category_id, category_id_l2, category_id_l1, dt, price, base_price,
+                   rint(price / nullif(base_price, 0) * 100 * 10000) / 10000 AS price_index, weight AS index_weight
+            FROM dwd),
+        earlier AS (
+            SELECT product_id, dt, lag(avg(price_index)) OVER (PARTITION BY product_id ORDER BY dt) AS before
+            FROM priced GROUP BY product_id, dt)
+        SELECT priced.*, rint((price_index - before) / nullif(before, 0) * 100 * 10000) / 10000 AS mom_change_rate
+        FROM priced JOIN earlier USING (product_id, dt)""",
     "dws_category_l2": """
-        SELECT s.dt, s.category_id_l2, count(DISTINCT s.product_id) AS product_count,
-               CASE WHEN sum(s.index_weight) <> 0 THEN
-                 rint(sum(s.price_index * s.index_weight) / sum(s.index_weight)
-                   * 10000) / 10000 END AS price_index,
+        SELECT 'CATEGORY' AS index_type, CAST(s.category_id_l2 AS string) AS target_id, max(c.name) AS target_name,
+               s.dt, s.category_id_l2, max(c.parent_id) AS category_id_l1, count(DISTINCT s.product_id) AS product_count,
+               rint(sum(s.price_index * s.index_weight) / nullif(sum(s.index_weight), 0) * 10000) / 10000 AS price_index,
                max(c.weight) AS index_weight
         FROM dws_sku s JOIN dim_categories c ON c.category_id = s.category_id_l2 AND c.hierarchy = 2
         GROUP BY s.dt, s.category_id_l2""",
     "dws_category_l1": """
-        SELECT l2.dt, l2.l1 AS category_id_l1, sum(l2.product_count) AS product_count,
-               rint(sum(l2.price_index * l2.index_weight) / sum(l2.index_weight)
+        SELECT 'CATEGORY_L1' AS index_type, CAST(s.category_id_l1 AS string) AS target_id, max(c.name) AS target_name,
+               s.dt, sum(s.product_count) AS product_count,
+               rint(sum(s.price_index * s.index_weight) / nullif(sum(s.index_weight), 0) * 10000) / 10000 AS price_index
+        FROM dws_category_l2 s LEFT JOIN dim_categories c ON c.category_id = s.category_id_l1 AND c.hierarchy = 1
+        WHERE s.price_index IS NOT NULL AND s.index_weight IS NOT NULL
+        GROUP BY s.dt, s.category_id_l1""",
+    "ads_overall": """
+        SELECT 'OVERALL' AS index_type, 'OVERALL' AS target_id, 'OVERALL' AS target_name, s.dt,
+               rint(sum(s.price_index * s.index_weight * c.weight) / nullif(sum(s.index_weight * c.weight), 0)
                  * 10000) / 10000 AS price_index
-        FROM (SELECT d.*, c.parent_id AS l1 FROM dws_category_l2 d
-              JOIN dim_categories c ON c.category_id = d.category_id_l2) l2
-        WHERE l2.price_index IS NOT NULL AND l2.index_weight IS NOT NULL
-        GROUP BY l2.dt, l2.l1""",
+        FROM dws_category_l2 s JOIN dim_categories c ON c.category_id = s.category_id_l1 AND c.hierarchy = 1
+        WHERE s.price_index IS NOT NULL AND s.index_weight IS NOT NULL AND c.weight IS NOT NULL
+        GROUP BY s.dt""",
     "ads_fisher": """
-        SELECT dt, rint(sqrt(r * r) * 100 * 10000) / 10000 AS price_index
-        FROM (SELECT dt,
-                     sum(weight * price)
-                     / sum(weight * base_price) AS r
-              FROM dwd GROUP BY dt)""",
+        SELECT 'FISHER' AS index_type, 'OVERALL' AS target_id, 'OVERALL' AS target_name, dt,
+               rint(sqrt(r * r) * 100 * 10000) / 10000 AS price_index
+        FROM (SELECT dt, sum(weight * price) / nullif(sum(weight * base_price), 0) AS r FROM dwd GROUP BY dt)""",
 }
 
 
 def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """SQL path: detail keeping every quote, SKU / L2 / L1 (two-stage) / Fisher layers and changes.
+    """SQL path: detail keeping every quote, then product, category, market and Fisher indices and the daily report.
 
-    Each layer is a SQL statement over the previous layer's stored table;
-    returns the row count of each written layer.
+    Each layer is a SQL statement over the stored tables of earlier layers, with
+    its change against the series' previous day (for a product with several
+    quotes a day, against their mean).  Returns the row count of each layer.
     """
     out = out or fresh_dir(spark, "warehouse")
     q = tables.price_quotes(spark, root)
@@ -225,44 +236,20 @@ def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None)
     c.select(
         "category_id", "name", "hierarchy", "weight", parse_id_text(F.col("parent")).alias("parent_id")
     ).createOrReplaceTempView("dim_categories")
-    counts = [spark.table("dwd").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("dwd").alias("layer"), "rows")]
+    series = ["index_type", "target_id", "target_name", "dt", "price_index", "mom_change_rate"]
+    idx = None
     for layer, sql in WAREHOUSE_STEPS.items():
-        df = spark.sql(sql)
-        if layer.startswith("dws_sku"):
-            df = df.withColumn("index_type", F.lit("SKU")).withColumn(
-                "target_id", F.col("product_id").cast("string")
-            )
-        elif layer == "dws_category_l2":
-            df = df.withColumn("index_type", F.lit("CATEGORY")).withColumn(
-                "target_id", F.col("category_id_l2").cast("string")
-            )
-        elif layer == "dws_category_l1":
-            df = df.withColumn("index_type", F.lit("CATEGORY_L1")).withColumn(
-                "target_id", F.col("category_id_l1").cast("string")
-            )
-        else:
-            df = df.withColumn("index_type", F.lit("FISHER")).withColumn("target_id", F.lit("OVERALL"))
-        if layer != "dws_sku":
-            df = indices.change_vs_previous_row(df)
-        write_partitioned(df, f"{out}/{layer}", ["dt"])
-        spark.read.parquet(f"{out}/{layer}").createOrReplaceTempView(layer)
-        counts.append(spark.table(layer).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(layer).alias("layer"), "rows"))
-    idx = spark.table("dws_category_l1").select("index_type", "target_id", "dt", "price_index", "mom_change_rate")
-    report = reports.daily_report_observed(
-        idx.unionByName(
-            spark.table("ads_fisher").select("index_type", "target_id", "dt", "price_index", "mom_change_rate")
-        ).withColumn("target_name", F.col("target_id"))
-    )
-    report.write.mode("overwrite").parquet(f"{out}/ads_daily_report")
-    counts.append(
-        spark.read.parquet(f"{out}/ads_daily_report").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("ads_daily_report").alias("layer"), "rows"
-        )
-    )
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        rows = spark.sql(sql)
+        if "mom_change_rate" not in rows.columns:
+            rows = indices.change_vs_previous_row(rows)
+        write_partitioned(rows, f"{out}/{layer}", ["dt"])
+        spark.read.schema(rows.schema).parquet(f"{out}/{layer}").createOrReplaceTempView(layer)
+        stored = spark.table(layer).select(*series)
+        idx = stored if idx is None else idx.unionByName(stored)
+    reports.daily_report_observed(idx).write.mode("overwrite").parquet(f"{out}/ads_daily_report")
+    spark.read.parquet(f"{out}/ads_daily_report").createOrReplaceTempView("ads_daily_report")
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, count(*) AS rows FROM {layer}" for layer in ("dwd", *WAREHOUSE_STEPS, "ads_daily_report")))
 
 
 # ---- export -----------------------------------------------------------------------------

@@ -24,6 +24,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column that have a folder under ``path``; reads no rows."""
+    if not path_exists(spark, path):
+        return []
+    fs, jpath = _fs(spark, path)
+    folders = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(name.removeprefix(f"{column}=") for name in folders if name.startswith(f"{column}="))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replace: str = "static",
                       sort_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
