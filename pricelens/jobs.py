@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import (
+    analysis,
     anomalies,
     changes,
     cleaning,
@@ -22,6 +23,7 @@ from pricelens.operators import (
     reports,
     requests,
 )
+from pricelens.plans.batch import merge_product_updates
 from pricelens.sources import quotes as quote_sources
 from pricelens.sources import tables
 
@@ -254,6 +256,44 @@ def product_history_stats(spark, root):
     return changes.product_history_stats(_inputs(spark, root).sku)
 
 
+def weekly_index_rollup(spark, root):
+    """Weekly and monthly means of every index series."""
+    return analysis.period_averages(_inputs(spark, root).index)
+
+
+def category_contribution(spark, root):
+    """Percentage points of each top-level category in the day's market index change."""
+    x = _inputs(spark, root)
+    return analysis.category_contribution(x.l2, indices.change_vs_previous_row(x.overall), x.categories)
+
+
+def market_change_split(spark, root):
+    """Each day's market index change as price moves of the same products and the rest."""
+    x = _inputs(spark, root)
+    return analysis.market_change_split(x.sku, indices.change_vs_previous_row(x.overall), x.categories)
+
+
+def index_revisions(spark, root):
+    """Every index from the files that landed in time against the one from all files."""
+    early, final = _inputs(spark, root), _inputs(spark, root)
+    early.quotes = analysis.landed_in_time(final.quotes)
+    return analysis.compare_indices(early.index, final.index, ("first_index", "final_index", "revision"))
+
+
+def catalogue_change_impact(spark, root):
+    """Every stored index as it is and as it would be after merging the catalogue changes."""
+    before, after = _inputs(spark, root), _inputs(spark, root)
+    merged = merge_product_updates(before.products, tables.product_updates(spark, root))
+    after.products = merged.select(*before.products.columns)
+    return analysis.compare_indices(before.index, after.index, ("index_before", "index_after", "difference"))
+
+
+def quote_file_audit(spark, root):
+    """Per delivered file: what became of each of its lines."""
+    x = _inputs(spark, root)
+    return analysis.quote_file_audit(x.quotes, x.products, x.categories)
+
+
 # ---- anomalies --------------------------------------------------------------
 
 def anomaly_jump(spark, root):
@@ -290,6 +330,10 @@ def anomaly_type_counts(spark, root):
     return anomalies.anomaly_type_counts(_inputs(spark, root).anomalies)
 
 
+def anomaly_filter_counts(spark, root):
+    return anomalies.anomaly_filter_counts(_inputs(spark, root).anomalies)
+
+
 def anomaly_page(spark, root, date=None, anomaly_type="all", page=2, page_size=20):
     return anomalies.anomaly_page(_inputs(spark, root).anomalies, date, anomaly_type, page, page_size)
 

@@ -162,6 +162,13 @@ def anomaly_type_counts(an: DataFrame) -> DataFrame:
     return per_type.unionByName(total.join(has_rows, how="left_semi"))
 
 
+def anomaly_filter_counts(an: DataFrame) -> DataFrame:
+    """Rows under every setting of the day and type filters (day null: all days; type 'all': any)."""
+    counts = an.groupBy("dt", "anomaly_type").agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.cube("dt", "anomaly_type").agg(F.sum("_rows").alias("count")).select(
+        "dt", F.coalesce("anomaly_type", F.lit("all")).alias("anomaly_type"), "count")
+
+
 def anomaly_order():
     """Display order inside one day: largest absolute change first, then id and type."""
     return [F.abs(F.col("change_rate")).desc_nulls_last(), F.col("product_id"), F.col("anomaly_type")]

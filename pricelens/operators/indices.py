@@ -127,17 +127,21 @@ def _with_l1_weight(df: DataFrame, categories: DataFrame, l2_col: str) -> DataFr
     return df.join(dims, F.col(l2_col) == F.col("_l2"), "left").drop("_l2")
 
 
-def overall_index(l2: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per day: ``r4(sum I2*w1*w2 / sum w1*w2)`` over L2 indices, with dimension weights."""
-    rows = _with_l1_weight(
+def with_market_weight(l2: DataFrame, categories: DataFrame) -> DataFrame:
+    """L2 index rows that count in the market index, with their ``market_weight`` (L1 times L2 weight)."""
+    return _with_l1_weight(
         l2.filter(F.col("price_index").isNotNull()).withColumn("_l2id", F.col("target_id").cast("long")),
         categories,
         "_l2id",
-    ).filter(F.col("_w1").isNotNull() & F.col("index_weight").isNotNull())
-    w12 = F.col("_w1") * F.col("index_weight")
-    agg = rows.groupBy("dt").agg(
-        F.sum(F.col("price_index") * w12).alias("_num"),
-        F.sum(w12).alias("_den"),
+    ).filter(F.col("_w1").isNotNull() & F.col("index_weight").isNotNull()).withColumn(
+        "market_weight", F.col("_w1") * F.col("index_weight"))
+
+
+def overall_index(l2: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per day: ``r4(sum I2*w1*w2 / sum w1*w2)`` over L2 indices, with dimension weights."""
+    agg = with_market_weight(l2, categories).groupBy("dt").agg(
+        F.sum(F.col("price_index") * F.col("market_weight")).alias("_num"),
+        F.sum("market_weight").alias("_den"),
     )
     return agg.select(
         F.lit(config.OVERALL).alias("index_type"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import parse_id_text
-from pricelens.operators import anomalies, cleaning, indices, reports
+from pricelens.operators import analysis, anomalies, cleaning, indices, reports
 from pricelens.operators.ranking import cumulative_counts
 from pricelens.plans.storage import delete_own_path, read_layer, write_partitioned
 from pricelens.session import fresh_dir
@@ -258,24 +258,58 @@ def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None)
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
-def index_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The whole index table as UTF-8 CSV with a header, globally ordered; rows with their line number.
+INDEX_TEXT_SCHEMA = (
+    "index_type string, target_id string, target_name string, dt date, price double, base_price double, "
+    "price_index double, index_weight double, product_count long, category_id string, category_id_l2 string, "
+    "category_id_l1 string, category_l1 string, mom_change_rate double"
+)
+_EXPORT_ORDER = ["index_type", "target_id", "dt"]
 
-    The export is a folder of ordered part files (part i holds a contiguous
-    range of lines), written by a range-partitioned sort.
-    """
+
+def write_index_text(idx: DataFrame, path: str) -> None:
+    """Write index rows as UTF-8 CSV with a header: a folder of part files, each a contiguous range of the order."""
+    idx.orderBy(*_EXPORT_ORDER).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").options(
+        **EXACT_TEXT).csv(path)
+
+
+def read_index_text(spark: SparkSession, path: str, schema: T.StructType | str = INDEX_TEXT_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).options(**EXACT_TEXT).csv(path)
+
+
+def index_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the whole index table as ordered text; returns its rows with their line number."""
     out = out or fresh_dir(spark, "export")
     idx = full_index_build(spark, root, f"{out}/build")
-    order = ["index_type", "target_id", "dt"]
-    idx.orderBy(*order).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").options(**EXACT_TEXT).csv(f"{out}/csv")
-    schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in idx.schema.fields]
-    )
-    text = spark.read.schema(schema).option("header", True).option("multiLine", True).options(**EXACT_TEXT).csv(f"{out}/csv")
-    numbered = cumulative_counts(text.withColumn("_one", F.lit(1)), order, "_one")
+    write_index_text(idx, f"{out}/csv")
+    text = read_index_text(spark, f"{out}/csv", T.StructType([T.StructField(f.name, f.dataType) for f in idx.schema.fields]))
+    numbered = cumulative_counts(text.withColumn("_one", F.lit(1)), _EXPORT_ORDER, "_one")
     return numbered.select((F.col("_start") + 1).alias("line"), *indices.INDEX_COLUMNS)
 
 
+def load_index_text(spark: SparkSession, path: str) -> DataFrame:
+    """Load exported index text for serving: category ids as plain whole-number text ('0' if missing), empty text as null."""
+    rows = read_index_text(spark, path)
+    ids = {c: F.coalesce(parse_id_text(F.col(c)).cast("string"), F.lit("0")) for c in ("category_id", "category_id_l2", "category_id_l1")}
+    return rows.withColumns(ids | {c: F.nullif(F.col(c), F.lit("")) for c in ("target_name", "category_l1")})
+
+
+def index_export_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the index table as text and load it back for serving."""
+    out = out or fresh_dir(spark, "export")
+    write_index_text(full_index_build(spark, root, f"{out}/build"), f"{out}/csv")
+    return load_index_text(spark, f"{out}/csv")
+
+
+# ---- dashboard pages ------------------------------------------------------------------------
+
+def category_page_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the dashboard page of every category; a rerun into the same folder replaces the pages."""
+    out = out or fresh_dir(spark, "pages")
+    pages = analysis.category_pages(full_index_build(spark, root, f"{out}/build"))
+    pages.write.mode("overwrite").parquet(f"{out}/category_pages")
+    return spark.read.schema(pages.schema).parquet(f"{out}/category_pages")
+
+
 # ---- product dimension upsert -------------------------------------------------------------
 
 PRODUCT_COLUMNS = ["product_id", "category_id", "name", "weight", "price", "change_count", "update_time"]
