@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from pricelens.functions import parse_id_text
 from pricelens.operators import analysis, anomalies, cleaning, indices, reports
 from pricelens.operators.ranking import cumulative_counts
-from pricelens.plans.storage import delete_own_path, read_layer, write_partitioned
+from pricelens.plans.storage import delete_own_path, partition_values, read_layer, write_partitioned
 from pricelens.session import fresh_dir
 from pricelens.sources import tables
+from pricelens.sources.quotes import retain_quotes
 
 REJECT_COLUMNS = ["source_file", "line_no", "dt", "product_id", "category_id", "product_name", "price", "anomaly_type"]
 QUOTE_COLUMNS = [f.name for f in tables.PRICE_QUOTES_SCHEMA.fields]
@@ -258,6 +259,15 @@ def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None)
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
+def _computed_index(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The index table in one plain folder, for jobs that read all of it once or twice."""
+    from pricelens.jobs import PriceIndexInputs
+
+    idx = PriceIndexInputs(spark, root).index
+    idx.write.mode("overwrite").parquet(path)
+    return spark.read.schema(idx.schema).parquet(path)
+
+
 INDEX_TEXT_SCHEMA = (
     "index_type string, target_id string, target_name string, dt date, price double, base_price double, "
     "price_index double, index_weight double, product_count long, category_id string, category_id_l2 string, "
@@ -296,7 +306,7 @@ def load_index_text(spark: SparkSession, path: str) -> DataFrame:
 def index_export_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the index table as text and load it back for serving."""
     out = out or fresh_dir(spark, "export")
-    write_index_text(full_index_build(spark, root, f"{out}/build"), f"{out}/csv")
+    write_index_text(_computed_index(spark, root, f"{out}/index"), f"{out}/csv")
     return load_index_text(spark, f"{out}/csv")
 
 
@@ -305,7 +315,7 @@ def index_export_load(spark: SparkSession, root: str, out: str | None = None) ->
 def category_page_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store the dashboard page of every category; a rerun into the same folder replaces the pages."""
     out = out or fresh_dir(spark, "pages")
-    pages = analysis.category_pages(full_index_build(spark, root, f"{out}/build"))
+    pages = analysis.category_pages(_computed_index(spark, root, f"{out}/index"))
     pages.write.mode("overwrite").parquet(f"{out}/category_pages")
     return spark.read.schema(pages.schema).parquet(f"{out}/category_pages")
 
@@ -343,38 +353,28 @@ def read_stored_quotes(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, QUOTE_COLUMNS)
 
 
-def expire_partitions(spark: SparkSession, path: str, as_of: _dt.date, months: int = 12) -> list[_dt.date]:
-    """Drop the day partitions of a stored quote table that are ``months`` or more old at ``as_of``.
-
-    The list of day partitions (bounded by the date span) is read on the
-    driver; rows never are.
-    """
-    stored = spark.read.parquet(path)
-    expired = [
-        r["dt"]
-        for r in stored.select("dt").distinct().filter(F.add_months("dt", months) <= F.lit(as_of)).collect()
-    ]
-    for day in expired:
-        delete_own_path(spark, f"{path}/dt={day.isoformat()}")
-    return expired
+def expired_days(spark: SparkSession, path: str, as_of: _dt.date, months: int = 12) -> list[str]:
+    """Day partitions of a stored quote table past retention at ``as_of``, for the store's owner to drop; reads no rows."""
+    days = spark.createDataFrame([(day,) for day in partition_values(spark, path, "dt")], "dt string")
+    return [r["dt"] for r in days.filter(F.add_months(F.to_date("dt"), months) <= F.lit(as_of)).orderBy("dt").collect()]
 
 
 def quote_retention(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 3, 1),
                     out: str | None = None) -> DataFrame:
-    """Store the quotes by day, drop partitions past retention, return the rows kept."""
+    """Store the quotes that are within retention by day and return them."""
     out = out or fresh_dir(spark, "retention")
-    store_quotes(spark, root, f"{out}/quotes")
-    expire_partitions(spark, f"{out}/quotes", as_of)
+    write_partitioned(retain_quotes(tables.price_quotes(spark, root), as_of), f"{out}/quotes", ["dt"])
     return read_stored_quotes(spark, f"{out}/quotes")
 
 
-def compact_month(spark: SparkSession, path: str, month: str, staging: str, files: int = 2) -> None:
+def compact_month(spark: SparkSession, path: str, month: str, files: int = 2) -> None:
     """Rewrite one month of a stored quote table as ``files`` files per day, sorted by day and product.
 
     The month is written to a staging folder first; only when that write has
     completed are the month's partitions replaced (dynamic overwrite), so a
     failure leaves the old files in place.
     """
+    staging = fresh_dir(spark, "compact-staging")
     start = _dt.date.fromisoformat(f"{month}-01")
     end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     rows = spark.read.parquet(path).filter((F.col("dt") >= F.lit(start)) & (F.col("dt") < F.lit(end)))
@@ -393,7 +393,7 @@ def compact_quotes(spark: SparkSession, root: str, month: str = "2025-08", out:
     """Store the quotes by day, compact one month, return that month's rows as stored."""
     out = out or fresh_dir(spark, "compact")
     store_quotes(spark, root, f"{out}/quotes")
-    compact_month(spark, f"{out}/quotes", month, f"{out}/staging")
+    compact_month(spark, f"{out}/quotes", month)
     start = _dt.date.fromisoformat(f"{month}-01")
     end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
     stored = read_stored_quotes(spark, f"{out}/quotes")

@@ -5,7 +5,7 @@ day-over-day change, which needs each series' previous stored value.  The run
 therefore reads only the day's quote partition and, from the stored index,
 only (series, day, value) of earlier and later rows; it replaces the day's
 partitions, rewrites the change of the next stored row of every touched
-series, and drops the day when it has become empty.
+series, and replaces the day by no rows when it has become empty.
 """
 
 import datetime as _dt
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricelens.functions import r4
 from pricelens.operators import cleaning, indices
 from pricelens.plans.batch import read_index
-from pricelens.plans.storage import delete_own_path, path_exists, write_partitioned
+from pricelens.plans.storage import path_exists, write_partitioned
 from pricelens.session import fresh_dir
 from pricelens.sources import tables
 
@@ -67,8 +67,9 @@ def run_day(spark: SparkSession, root: str, store: str, day: _dt.date) -> DataFr
         _rewrite_next_rows(spark, store, day, day_stored, before, staging)
         if empty:
             kinds = spark.read.parquet(store).filter(F.col("dt") == F.lit(day)).select("index_type").distinct()
+            nothing = day_stored.drop("index_type", "dt").limit(0)
             for row in kinds.collect():
-                delete_own_path(spark, f"{store}/index_type={row['index_type']}/dt={day.isoformat()}")
+                nothing.write.mode("overwrite").parquet(f"{store}/index_type={row['index_type']}/dt={day.isoformat()}")
     if not empty:
         write_partitioned(day_stored, store, ["index_type", "dt"], replace="dynamic", sort_cols=["target_id"])
     new_rows.unpersist()

@@ -1,8 +1,12 @@
-"""Writing of partitioned layers."""
+"""Writing of partitioned layers and their retention."""
+
+import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pricelens.plans import batch
 from pricelens.plans.storage import write_partitioned
+from pricelens.session import fresh_dir
 
 
 def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -29,3 +33,11 @@ def test_large_prices_pass_the_statistics(spark):
         "*", F.lit("p").alias("target_name"), F.lit("c").alias("category_l1"), F.lit(1.0).alias("base_price"))
     (row,) = product_history_stats(sku).collect()
     assert (row.price_mean, row.price_std, row.data_days) == (1e13, 0.0, 12)
+
+
+def test_expired_days_are_named_not_removed(spark):
+    path = fresh_dir(spark, "quotes")
+    days = spark.createDataFrame([("2027-03-01", 1), ("2027-03-02", 2)], "dt string, n int")
+    write_partitioned(days.withColumn("dt", F.to_date("dt")), path, ["dt"])
+    assert batch.expired_days(spark, path, dt.date(2028, 3, 1)) == ["2027-03-01"]
+    assert spark.read.parquet(path).count() == 2
