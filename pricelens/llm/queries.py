@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import language, lines, mixing, neighbours, packing, passages, personal_data, simhash, spotsigs, tokens
+from pricelens.llm import (
+    clustering, keyword_search, language, lines, mixing, neighbours, packing, passages, personal_data, simhash, spotsigs, tokens,
+)
 from pricelens.llm.common import read_table, stored, word_count
 from pricelens.llm.ordering import map_with_next
 from pricelens.session import fresh_dir
@@ -109,3 +111,27 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(read_table(spark, root, "documents"), min_words=50, min_similarity=0.8)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster all sound embeddings around 16 centroids, with the distances' sums and a digest of each centroid."""
+    vectors = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vec"))
+    cells = clustering.whole_cells(vectors, dimensions=64, scale=64)
+    seeds = clustering.seed_centroids(cells, count=16)
+    schema = "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string"
+    if not len(seeds):
+        return spark.createDataFrame([], schema)
+    assigned, centroids = clustering.cluster(cells, seeds, rounds=3)
+    assigned = stored(assigned, "clusters")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    of_cluster = sums.join(spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string"), "cluster")
+    of_all = assigned.agg(F.sum("distance")).first()[0]
+    return assigned.join(F.broadcast(of_cluster), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(of_all).cast("long").alias("inertia"),
+        "centroid_sha256")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rarity of the shared terms."""
+    return keyword_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), count=10)
