@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    clustering, keyword_search, language, lines, mixing, neighbours, packing, passages, personal_data, simhash, spotsigs, tokens,
+    clustering, keyword_search, language, lines, mixing, neighbours, packing, passages, personal_data, setsketch, simhash, spotsigs, tokens,
 )
 from pricelens.llm.common import read_table, stored, word_count
 from pricelens.llm.ordering import map_with_next
@@ -135,3 +135,8 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, by rarity of the shared terms."""
     return keyword_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), count=10)
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group the documents that share 85 % of their three-word shingles, directly or by a chain of others."""
+    return setsketch.near_copies(read_table(spark, root, "documents"), words_per_shingle=3, percent=85)
