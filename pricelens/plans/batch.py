@@ -20,6 +20,7 @@ from pricelens.operators.ranking import cumulative_counts
 from pricelens.plans.storage import delete_own_path, partition_values, read_layer, write_partitioned
 from pricelens.session import fresh_dir
 from pricelens.sources import tables
+from pricelens.sources.files import EXACT_TEXT
 from pricelens.sources.quotes import retain_quotes
 
 REJECT_COLUMNS = ["source_file", "line_no", "dt", "product_id", "category_id", "product_name", "price", "anomaly_type"]
@@ -255,10 +256,6 @@ def warehouse_sql_build(spark: SparkSession, root: str, out: str | None = None)
 
 # ---- export -----------------------------------------------------------------------------
 
-#: CSV settings under which padded names, quotes and line breaks come back as they were.
-EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
-
-
 def _computed_index(spark: SparkSession, root: str, path: str) -> DataFrame:
     """The index table in one plain folder, for jobs that read all of it once or twice."""
     from pricelens.jobs import PriceIndexInputs

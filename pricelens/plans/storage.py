@@ -24,6 +24,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matching_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Files that match ``pattern`` or lie in a folder that does: path by address (as in ``_metadata.file_path``); reads no rows."""
+    fs, jpath = _fs(spark, pattern)
+    found, todo = {}, list(fs.globStatus(jpath) or [])
+    while todo:
+        status = todo.pop()
+        path = status.getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            todo.extend(fs.listStatus(path))
+        else:
+            found[path.toUri().toString()] = path.toString()
+    return dict(sorted(found.items()))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of a partition column that have a folder under ``path``; reads no rows."""
     if not path_exists(spark, path):
