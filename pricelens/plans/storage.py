@@ -3,6 +3,8 @@
 Deletion is limited to folders a job created itself in the same run.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_address(uri: str) -> str:
+    """One spelling of a file's address, as 'file:/a' and 'file:///a' are the same."""
+    return re.sub(r"^(\w+):/+", r"\1:/", uri)
+
+
 def matching_files(spark: SparkSession, pattern: str) -> dict[str, str]:
-    """Files that match ``pattern`` or lie in a folder that does: path by address (as in ``_metadata.file_path``); reads no rows."""
+    """Files that match ``pattern`` or lie in a folder that does: path by ``file_address``; reads no rows."""
     fs, jpath = _fs(spark, pattern)
     found, todo = {}, list(fs.globStatus(jpath) or [])
     while todo:
@@ -36,7 +43,7 @@ def matching_files(spark: SparkSession, pattern: str) -> dict[str, str]:
         if status.isDirectory():
             todo.extend(fs.listStatus(path))
         else:
-            found[path.toUri().toString()] = path.toString()
+            found[file_address(path.toUri().toString())] = path.toString()
     return dict(sorted(found.items()))
 
 
@@ -49,6 +56,23 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(f"{column}=") for name in folders if name.startswith(f"{column}="))
 
 
+def move_day_files(spark: SparkSession, staged: str, folder: str, prefix: str) -> None:
+    """Move the files of ``staged``/dt=<day> (written by the same job) to ``folder``/<prefix><day>.csv.
+
+    Further files of a day get a number.  A file that is already there is never replaced.
+    """
+    fs, target = _fs(spark, folder)
+    fs.mkdirs(target)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    seen: dict[str, int] = {}
+    for part in sorted(p for p in matching_files(spark, f"{staged}/dt=*").values()):
+        day = part.rsplit("/", 2)[1].removeprefix("dt=")
+        seen[day] = seen.get(day, 0) + 1
+        name = f"{prefix}{day}.csv" if seen[day] == 1 else f"{prefix}{day}-{seen[day]}.csv"
+        if fs.exists(path(f"{folder}/{name}")) or not fs.rename(path(part), path(f"{folder}/{name}")):
+            raise FileExistsError(f"{folder}/{name}")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], replace: str = "static",
                       sort_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``.
