@@ -31,6 +31,17 @@ INDEX_COLUMNS = [
     "mom_change_rate",
 ]
 
+# Types of the columns that some kinds of rows lack.
+ABSENT_TYPES = {
+    "price": "double",
+    "base_price": "double",
+    "product_count": "bigint",
+    "category_id": "bigint",
+    "category_id_l2": "bigint",
+    "category_id_l1": "bigint",
+    "category_l1": "string",
+}
+
 SKU_COLUMNS = [
     "index_type",
     "target_id",
@@ -264,16 +275,16 @@ def change_vs_previous_row(index_rows: DataFrame) -> DataFrame:
 def index_table(sku: DataFrame, l2: DataFrame, l1: DataFrame, overall: DataFrame,
                 fisher: DataFrame) -> DataFrame:
     """Stack the five index kinds (absent columns null) and add the day-over-day change."""
-    stacked = (
-        sku.select(*SKU_COLUMNS)
-        .unionByName(l2, allowMissingColumns=True)
-        .unionByName(l1, allowMissingColumns=True)
-        .unionByName(overall, allowMissingColumns=True)
-        .unionByName(fisher, allowMissingColumns=True)
-    )
-    typed = stacked.select(
-        *[F.col(c) for c in INDEX_COLUMNS if c != "mom_change_rate"],
-    )
+    return stacked_index([sku.select(*SKU_COLUMNS), l2, l1, overall, fisher])
+
+
+def stacked_index(parts: list[DataFrame]) -> DataFrame:
+    """Stack some kinds of index rows as index table rows, with their day-over-day change."""
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    absent = [c for c in INDEX_COLUMNS if c not in stacked.columns and c != "mom_change_rate"]
+    typed = stacked.withColumns({c: F.lit(None).cast(ABSENT_TYPES[c]) for c in absent})
     return change_vs_previous_row(typed).select(*INDEX_COLUMNS)
 
 

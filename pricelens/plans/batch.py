@@ -21,7 +21,6 @@ from pricelens.plans.storage import delete_own_path, partition_values, read_laye
 from pricelens.session import fresh_dir
 from pricelens.sources import tables
 from pricelens.sources.files import EXACT_TEXT
-from pricelens.sources.quotes import retain_quotes
 
 REJECT_COLUMNS = ["source_file", "line_no", "dt", "product_id", "category_id", "product_name", "price", "anomaly_type"]
 QUOTE_COLUMNS = [f.name for f in tables.PRICE_QUOTES_SCHEMA.fields]
@@ -356,12 +355,32 @@ def expired_days(spark: SparkSession, path: str, as_of: _dt.date, months: int =
     return [r["dt"] for r in days.filter(F.add_months(F.to_date("dt"), months) <= F.lit(as_of)).orderBy("dt").collect()]
 
 
+def drop_expired(spark: SparkSession, table: str, as_of: _dt.date, months: int = 12) -> list[str]:
+    """Drop the day partitions of a catalogue table that are past retention at ``as_of``; returns their days.
+
+    Only the catalogue changes: kept files are neither read nor rewritten.  The
+    expired files of an external table stay where they are, for the storage's
+    owner to remove.
+    """
+    days = spark.sql(f"SHOW PARTITIONS {table}").select(F.to_date(F.element_at(F.split("partition", "="), 2)).alias("dt"))
+    expired = [str(row.dt) for row in days.filter(F.add_months("dt", months) <= F.lit(as_of)).orderBy("dt").collect()]
+    if expired:
+        parts = ", ".join(f"PARTITION (dt = DATE'{day}')" for day in expired)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {parts}")
+    return expired
+
+
 def quote_retention(spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 3, 1),
                     out: str | None = None) -> DataFrame:
-    """Store the quotes that are within retention by day and return them."""
+    """Store all quotes as a table with one partition per day, drop the expired days and return what the table holds."""
     out = out or fresh_dir(spark, "retention")
-    write_partitioned(retain_quotes(tables.price_quotes(spark, root), as_of), f"{out}/quotes", ["dt"])
-    return read_stored_quotes(spark, f"{out}/quotes")
+    store_quotes(spark, root, f"{out}/quotes")
+    table = "quotes_" + out.rsplit("-", 1)[-1].replace("/", "_")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tables.PRICE_QUOTES_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (dt) LOCATION '{out}/quotes'")
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    drop_expired(spark, table, as_of)
+    return spark.table(table).select(*QUOTE_COLUMNS)
 
 
 def compact_month(spark: SparkSession, path: str, month: str, files: int = 2) -> None:
