@@ -22,6 +22,7 @@ from pricelens.operators import (
     quality,
     reports,
     requests,
+    serving,
 )
 from pricelens.plans.batch import merge_product_updates
 from pricelens.sources import quotes as quote_sources
@@ -241,6 +242,12 @@ def index_table(spark, root):
     return _inputs(spark, root).index
 
 
+def conform_serving_schema(spark, root):
+    """The index table in its serving form: fixed columns, category names, no nulls."""
+    x = _inputs(spark, root)
+    return serving.serving_index(x.index, x.products, x.categories)
+
+
 def change_vs_previous_day(spark, root):
     """Change of every series against the previous calendar day only."""
     return indices.change_vs_previous_day(_inputs(spark, root).index)
