@@ -1,6 +1,7 @@
 """Column-level helpers: rounding, text parsing and number formatting."""
 
 from pricelens.functions.numeric import (
+    exact_mean,
     r2,
     r4,
     round_half_even,
@@ -15,6 +16,7 @@ from pricelens.functions.text import (
 )
 
 __all__ = [
+    "exact_mean",
     "parse_decimal_text",
     "parse_id_text",
     "parse_quote_day",

@@ -28,6 +28,20 @@ def r2(col: Column) -> Column:
     return round_half_even(col, 2)
 
 
+def exact_mean(value: Column) -> Column:
+    """Aggregate: mean of the non-null values, the same however the rows are spread; null if there are none.
+
+    Sums of doubles depend on the order of rows, which shows where a mean lies
+    half-way between two rounded numbers.  Numbers below 1e15 are therefore
+    summed as decimals with eight places, larger ones as they are.
+    """
+    small = F.abs(value) < 1e15
+    total = F.coalesce(F.sum(F.when(small, value.cast("decimal(28,8)"))).cast("double"), F.lit(0.0)) + F.coalesce(
+        F.sum(F.when(~small, value)), F.lit(0.0))
+    count = F.count(value)
+    return F.when(count > 0, total / count)
+
+
 def weighted_mean(num: Column, den: Column) -> Column:
     """``r4(num / den)``; null when ``den`` is 0 or null."""
     return F.when(den != 0, r4(num / den))

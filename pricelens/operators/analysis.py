@@ -32,7 +32,7 @@ def category_contribution(l2: DataFrame, market: DataFrame, categories: DataFram
     day's, so the points of a day add up to the change.
     """
     weight = F.col("market_weight")
-    rows = indices.with_market_weight(l2, categories).groupBy("dt", "category_id_l1").agg(
+    rows = indices.with_market_weight(l2, categories).filter(weight.isNotNull()).groupBy("dt", "category_id_l1").agg(
         F.max("category_l1").alias("target_name"),
         F.sum(F.col("price_index") * weight).alias("_sum"),
         F.sum(weight).alias("_weight"),

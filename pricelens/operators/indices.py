@@ -139,17 +139,13 @@ def _with_l1_weight(df: DataFrame, categories: DataFrame, l2_col: str) -> DataFr
 
 
 def with_market_weight(l2: DataFrame, categories: DataFrame) -> DataFrame:
-    """L2 index rows that count in the market index, with their ``market_weight`` (L1 times L2 weight)."""
-    return _with_l1_weight(
-        l2.filter(F.col("price_index").isNotNull()).withColumn("_l2id", F.col("target_id").cast("long")),
-        categories,
-        "_l2id",
-    ).filter(F.col("_w1").isNotNull() & F.col("index_weight").isNotNull()).withColumn(
-        "market_weight", F.col("_w1") * F.col("index_weight"))
+    """L2 index rows with their ``market_weight`` (L1 times L2 weight), null where they don't count in the market index."""
+    rows = _with_l1_weight(l2.withColumn("_l2id", F.col("target_id").cast("long")), categories, "_l2id")
+    return rows.withColumn("market_weight", F.when(F.col("price_index").isNotNull(), F.col("_w1") * F.col("index_weight")))
 
 
 def overall_index(l2: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per day: ``r4(sum I2*w1*w2 / sum w1*w2)`` over L2 indices, with dimension weights."""
+    """Per day: ``r4(sum I2*w1*w2 / sum w1*w2)`` over L2 indices, with dimension weights; null on a day without any."""
     agg = with_market_weight(l2, categories).groupBy("dt").agg(
         F.sum(F.col("price_index") * F.col("market_weight")).alias("_num"),
         F.sum("market_weight").alias("_den"),

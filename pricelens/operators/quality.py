@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.functions import parse_decimal_text, r2, r4
+from pricelens.functions import exact_mean, parse_decimal_text, r2, r4
 from pricelens.operators.ranking import attach_scalars, cumulative_counts
 
 REQUIRED_QUOTE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date")
@@ -233,7 +233,7 @@ def daily_detail_profile(detail: DataFrame) -> DataFrame:
     return detail.groupBy("dt", "category_id_l1").agg(
         F.first("category_l1").alias("category_l1"),
         F.countDistinct("product_id").alias("products"),
-        r2(F.sum(F.col("price")) / F.count(F.lit(1))).alias("avg_price"),
+        r2(exact_mean(F.col("price"))).alias("avg_price"),
     )
 
 
@@ -243,11 +243,8 @@ def daily_sku_profile(idx: DataFrame) -> DataFrame:
     sku = idx.filter(F.col("index_type") == config.SKU)
     return sku.groupBy("dt").agg(
         F.count(F.lit(1)).alias("sku_rows"),
-        r2(F.sum(F.col("price_index")) / F.count("price_index")).alias("avg_index"),
-        F.when(
-            F.count("mom_change_rate") > 0,
-            r4(F.sum(F.col("mom_change_rate")) / F.count("mom_change_rate")),
-        ).alias("avg_change"),
+        r2(exact_mean(F.col("price_index"))).alias("avg_index"),
+        r4(exact_mean(F.col("mom_change_rate"))).alias("avg_change"),
     )
 
 
@@ -260,7 +257,7 @@ def daily_category_profile(idx: DataFrame) -> DataFrame:
         F.countDistinct("target_id").alias("categories"),
         F.when(
             F.count("price_index") > 0,
-            r2(F.sum(F.col("price_index")) / F.count("price_index")),
+            r2(exact_mean(F.col("price_index"))),
         ).alias("avg_index"),
     )
 

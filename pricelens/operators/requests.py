@@ -18,6 +18,9 @@ from pricelens.operators.ranking import top_n
 # Length of the character grams used to pre-match search texts to names.
 GRAM = 3
 
+# Positions of the anomaly list that are looked up together.
+BLOCK = 100
+
 
 def _route(requests: DataFrame, route: str) -> DataFrame:
     return requests.filter(F.col("route") == F.lit(route))
@@ -117,8 +120,9 @@ def category_trend_requests_batch(requests: DataFrame, idx: DataFrame, default_d
 def anomaly_page_requests_batch(requests: DataFrame, an: DataFrame) -> DataFrame:
     """Every anomaly-list request: its page of the (type-filtered) list and the filtered total.
 
-    Each distinct (type, page, page size) is expanded into the positions it
-    asks for and joined by equality to the positioned anomaly list.
+    Each distinct (type, page, page size) asks for a range of positions.  It is
+    cut off at the end of the list and joined to the positioned anomalies by
+    blocks, so neither a far page nor a huge one costs more than its answer.
     """
     reqs = _route(requests, "/api/anomaly").select(
         "request_id",
@@ -126,26 +130,23 @@ def anomaly_page_requests_batch(requests: DataFrame, an: DataFrame) -> DataFrame
         F.coalesce(F.col("page"), F.lit(1)).alias("page"),
         F.coalesce(F.col("page_size"), F.lit(20)).alias("page_size"),
     )
-    asked = reqs.select("type", "page", "page_size").distinct().filter(F.col("page_size") > 0)
-    wanted = asked.select(
-        "type",
-        "page",
-        "page_size",
-        F.explode(
-            F.sequence(
-                ((F.col("page") - 1) * F.col("page_size") + 1).cast("long"),
-                (F.col("page") * F.col("page_size")).cast("long"),
-            )
-        ).alias("position"),
+    totals = an.groupBy(F.col("anomaly_type").alias("type")).agg(F.count(F.lit(1)).alias("total")).unionByName(
+        an.agg(F.count(F.lit(1)).alias("total")).select(F.lit("all").alias("type"), "total")
+    )
+    size = F.col("page_size").cast("long")
+    asked = (
+        reqs.select("type", "page", "page_size").distinct()
+        .join(F.broadcast(totals), "type")
+        .withColumn("first", F.greatest((F.col("page") - 1) * size, F.lit(0)))
+        .withColumn("end", F.least(F.col("page") * size, F.col("total")))
+        .filter("first < end")
+        .withColumn("block", F.explode(F.expr(f"sequence(first div {BLOCK}, (end - 1) div {BLOCK})")))
     )
     cols = ["dt", "product_id", "anomaly_type", "change_rate", "position"]
     everything = anomaly_positions(an).select(*cols).withColumn("type", F.lit("all"))
     by_type = anomaly_positions(an, by_type=True).select(*cols).withColumn("type", F.col("anomaly_type"))
-    positioned = everything.unionByName(by_type)
-    totals = an.groupBy(F.col("anomaly_type").alias("type")).agg(F.count(F.lit(1)).alias("total")).unionByName(
-        an.agg(F.count(F.lit(1)).alias("total")).select(F.lit("all").alias("type"), "total")
-    )
-    answers = wanted.join(positioned, ["type", "position"]).join(F.broadcast(totals), "type")
+    positioned = everything.unionByName(by_type).withColumn("block", F.expr(f"(position - 1) div {BLOCK}"))
+    answers = asked.join(positioned, ["type", "block"]).filter("position > first AND position <= end")
     return reqs.join(answers, ["type", "page", "page_size"]).select(
         "request_id", "position", "total", "dt", "product_id", "anomaly_type", "change_rate"
     )

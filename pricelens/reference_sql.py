@@ -94,12 +94,11 @@ l1 AS (
 ),
 overall AS (
   SELECT 'OVERALL' AS index_type, 'OVERALL' AS target_id, '全网价格指数' AS target_name, l2.dt,
-         {_wmean('sum(CAST(l2.price_index AS DECIMAL(18,4)) * CAST(CAST(n1.weight AS DECIMAL(16,8)) * CAST(l2.index_weight AS DECIMAL(16,8)) AS DECIMAL(20,8)))',
-                 'sum(CAST(CAST(n1.weight AS DECIMAL(16,8)) * CAST(l2.index_weight AS DECIMAL(16,8)) AS DECIMAL(20,8)))')} AS price_index,
+         {_wmean('sum(CAST(l2.price_index AS DECIMAL(18,4)) * CAST(CAST(n1.weight AS DECIMAL(16,8)) * CAST(l2.index_weight AS DECIMAL(16,8)) AS DECIMAL(20,8))) FILTER (WHERE l2.price_index IS NOT NULL)',
+                 'sum(CAST(CAST(n1.weight AS DECIMAL(16,8)) * CAST(l2.index_weight AS DECIMAL(16,8)) AS DECIMAL(20,8))) FILTER (WHERE l2.price_index IS NOT NULL)')} AS price_index,
          1.0 AS index_weight
-  FROM l2 JOIN nodes n2 ON n2.category_id = CAST(l2.target_id AS BIGINT)
-  JOIN nodes n1 ON n1.category_id = n2.parent_id AND n1.hierarchy = 1
-  WHERE l2.price_index IS NOT NULL
+  FROM l2 LEFT JOIN nodes n2 ON n2.category_id = CAST(l2.target_id AS BIGINT)
+  LEFT JOIN nodes n1 ON n1.category_id = n2.parent_id AND n1.hierarchy = 1
   GROUP BY l2.dt
 ),
 fisher AS (

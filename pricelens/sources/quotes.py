@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import config
-from pricelens.functions import parse_decimal_text
+from pricelens.functions import exact_mean, parse_decimal_text, r2
 
 
 def _is_file(name: str):
@@ -88,18 +88,10 @@ def daily_price_profile(quotes: DataFrame) -> DataFrame:
     value = parse_decimal_text(F.col("price"))
     return quotes.groupBy("dt").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        _exact_mean_r2(value).alias("avg_price"),
+        r2(exact_mean(value)).alias("avg_price"),
     )
 
 
-def _exact_mean_r2(value):
-    from pricelens.functions.numeric import r2
-
-    total = F.sum(value)
-    n = F.count(value)
-    return F.when(n > 0, r2(total / n))
-
-
 def approx_daily_distinct_products(quotes: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-null products per folder day.
 

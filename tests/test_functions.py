@@ -44,3 +44,18 @@ def test_fixed_point_text(spark):
         f"{v:.1f}" for v in (25.0, -8.0001, 3.45, 1234.5)
     ]
     assert not math.isnan(1.0)
+
+
+def test_means_do_not_depend_on_row_order(spark):
+    from pricelens.functions import exact_mean, r2
+
+    prices = [float(f"{n % 97}.{n % 100:02d}") for n in range(1000)]
+    tie = 47.915 * 2000 - sum(prices)  # the mean of all is half-way between two cents
+    values = prices + [round(tie / 1000, 5)] * 1000
+    for order in (1, -1):
+        for parts in (1, 7):
+            frame = spark.createDataFrame([(v,) for v in values[::order]], "v double").repartition(parts)
+            assert frame.agg(r2(exact_mean(frame.v))).first()[0] == 47.92
+    big = spark.createDataFrame([(1e300,), (3e300,), (None,)], "v double")
+    assert big.agg(exact_mean(big.v)).first()[0] == 2e300
+    assert big.where("v IS NULL").agg(exact_mean(big.v)).first()[0] is None

@@ -68,3 +68,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(indices.category_l1_index(sku, c).collect())
     spread = indices.sku_index(detail.repartition(7))
     assert sorted(indices.category_l1_index(spread, c).collect()) == one
+
+
+def test_day_without_any_category_index_has_a_market_row(spark):
+    l2 = spark.createDataFrame(
+        [("1010100000", D1, None, 1.0), ("1010100000", D2, 110.0, 1.0), ("7", D2, 90.0, None)],
+        "target_id string, dt date, price_index double, index_weight double")
+    rows = indices.overall_index(l2, tree(spark)).collect()
+    assert {r.dt: r.price_index for r in rows} == {D1: None, D2: 110.0}
