@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.common import stored
 
-#: Nodes whose neighbourhoods are joined in one task.
+#: Nodes that are compared with each other for the first lists.
 PART_NODES = 5_000
+#: Nodes whose neighbourhoods are joined together. There are far more such groups than a node has links, so a
+#: vector is sent along each of its links, a number that doesn't grow with the table.
+CENTRES = 50
 _HELD = 2_000_000
 _FOUND = "node long, other long, dist float"
 
@@ -33,6 +36,19 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(vectors), -1)
 
 
+def _compact(vec: str) -> Column:
+    """A vector as its largest component and whole numbers up to 127, a quarter of its size; enough to build the graph."""
+    top = F.array_max(F.transform(vec, F.abs))
+    return F.struct(
+        (top / 127).cast("float").alias("step"),
+        F.transform(vec, lambda x: F.rint(x / top * 127).cast("tinyint")).alias("cells"))
+
+
+def _expanded(compact: pa.ChunkedArray) -> np.ndarray:
+    step, cells = compact.combine_chunks().flatten()
+    return cells.flatten().to_numpy().astype(np.float32).reshape(len(step), -1) * step.to_numpy()[:, None]
+
+
 def _nearest(node: np.ndarray, other: np.ndarray, dist: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k nearest others of each node, without repeats."""
     order = np.lexsort((dist, other, node))
@@ -75,7 +91,7 @@ def _join_neighbours(links: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Compare, around each centre, its linked nodes with its own neighbours; return what improves a node's list."""
     order = np.argsort(members["id"].to_numpy())
     ids, reach = members["id"].to_numpy()[order], members["reach"].to_numpy()[order]
-    vectors = _matrix(members["vec"])[order]
+    vectors = _expanded(members["vec"])[order]
     norms = (vectors ** 2).sum(axis=1)
     centre, member = links["centre"].to_numpy(), np.searchsorted(ids, links["member"].to_numpy())
     own = links["own"].to_numpy(zero_copy_only=False)
@@ -126,13 +142,15 @@ def neighbour_graph(points: DataFrame, k: int = 40, settled: float = 0.01, max_r
     graph = best(found.withColumn("new", F.lit(1)))
     if parts == 1:
         return graph.drop("new")
+    groups = -(-points.count() // CENTRES)
+    light = stored(points.select("node", _compact("vec").alias("vec")), "light-points")
     for _ in range(max_rounds):
         ends = graph.select(F.col("node").alias("centre"), F.col("other").alias("member"), F.lit(True).alias("own")).unionByName(
             graph.select(F.col("other").alias("centre"), F.col("node").alias("member"), F.lit(False).alias("own")))
-        links = ends.withColumn("part", F.pmod(F.xxhash64("centre"), F.lit(parts)).cast("int"))
+        links = ends.withColumn("part", F.pmod(F.xxhash64("centre"), F.lit(groups)))
         reach = graph.groupBy("node").agg(F.max("dist").alias("reach"))
         members = links.select("part", "member").distinct().join(
-            points.join(reach, "node").withColumnRenamed("node", "member"), "member").select(
+            light.join(reach, "node").withColumnRenamed("node", "member"), "member").select(
             F.col("part").alias("of_part"), F.col("member").alias("id"), "vec", "reach")
         better = links.groupBy("part").cogroup(members.groupBy("of_part")).applyInArrow(
             lambda a, b: _join_neighbours(a, b, k), _FOUND)
@@ -172,21 +190,26 @@ def nearest(table: DataFrame, is_query: Column, count: int = 10) -> DataFrame:
     """The ``count`` nearest rows of each query row, its own row left out.
 
     ``table`` has ``vec_id`` and ``vec``.  Equal vectors share one node of the
-    graph.  Vectors that can't be compared (see usable_vectors) take no part;
+    graph; repeated rows count once.  Vectors that can't be compared (see usable_vectors) take no part;
     a query gets fewer rows only if there are fewer.  Returns ``query_id``,
     ``rank`` (from 1; ties by smaller vec_id), ``vec_id`` and ``score``.
     """
     rows = usable_vectors(table.select(F.col("vec_id").cast("long"), F.col("vec").cast("array<float>")))
+    rows = rows.distinct()
     copies = Window.partitionBy("vec").orderBy("vec_id")
     points = stored(rows.groupBy("vec").agg(F.min("vec_id").alias("node")).select("node", "vec"), "points")
     owners = rows.join(points, "vec").select("node", "vec_id")
     # of equal vectors, only the first can be among the nearest
     first = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).join(
-        points, "vec").select("node", "vec_id").distinct()
-    asked = stored(owners.where(is_query).distinct().toDF("query", "query_id"), "queries")
+        points, "vec").select("node", "vec_id")
+    asked = stored(owners.where(is_query).toDF("query", "query_id"), "queries")
     found = search(points, neighbour_graph(points), asked.select("query").distinct())
     near = Window.partitionBy("query").orderBy("dist", "node")
     close = found.withColumn("near", F.row_number().over(near)).where(F.col("near") <= count + 1)
-    answers = close.join(first, "node").join(asked, "query").where("vec_id <> query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("dist", "vec_id")).cast("int")
-    return answers.select("query_id", rank.alias("rank"), "vec_id", F.col("dist").alias("score")).where(F.col("rank") <= count)
+    # ranked once per distinct vector; each row that has it then leaves itself out
+    best = Window.partitionBy("query").orderBy("dist", "vec_id")
+    lists = close.join(first, "node").withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1).groupBy(
+        "query").agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "dist"))).alias("near"))
+    others = F.slice(F.filter("near", lambda row: row["vec_id"] != F.col("query_id")), 1, count)
+    return asked.join(lists, "query").select("query_id", F.posexplode(others).alias("at", "found")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("found.vec_id").alias("vec_id"), F.col("found.dist").alias("score"))
