@@ -15,7 +15,7 @@ from pricelens.operators.anomalies import anomaly_positions
 from pricelens.operators.dashboard import newest_rows, resolve_category_series
 from pricelens.operators.ranking import top_n
 
-# Length of the character grams used to pre-match search texts to names.
+# Longest pieces of names that search texts are looked up by.
 GRAM = 3
 
 # Positions of the anomaly list that are looked up together.
@@ -26,30 +26,20 @@ def _route(requests: DataFrame, route: str) -> DataFrame:
     return requests.filter(F.col("route") == F.lit(route))
 
 
-def _grams(text_col, max_len: int):
-    """Distinct substrings of length 1..max_len of a text (as an array)."""
-    n = F.length(text_col)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                starts,
-                lambda i: F.transform(
-                    F.sequence(F.lit(1), F.least(F.lit(max_len), n - i + 1)),
-                    lambda k: F.substring(text_col, i, k),
-                ),
-            )
-        )
-    )
+def _pieces(text, length):
+    """Distinct substrings of one length (the text itself, if it is shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, length)))
 
 
 def search_requests_batch(requests: DataFrame, idx: DataFrame, n: int = 20) -> DataFrame:
     """Every product-search request answered against the newest index day.
 
-    A search text can only match names that contain its first ``GRAM``
-    characters, so names are exploded into their short grams and joined by
-    equality to that prefix; the literal ``contains`` test then runs only on
-    those candidate pairs.  Empty texts match every name.
+    Names are listed by their pieces of up to ``GRAM`` characters, but only
+    those that occur in a search text, and only with the product's id and index.
+    A short text is a piece itself: its first ``n`` products come straight from
+    its list.  A longer text takes the shortest list of its pieces, and the
+    names on it are tested in full.  Empty texts match every name.
     """
     reqs = _route(requests, "/api/sku/search").select(
         "request_id", F.lower(F.coalesce(F.col("keyword"), F.lit(""))).alias("q")
@@ -58,18 +48,23 @@ def search_requests_batch(requests: DataFrame, idx: DataFrame, n: int = 20) -> D
     names = newest_rows(idx.filter(F.col("index_type") == config.SKU)).filter(
         F.col("target_name").isNotNull()
     ).select("target_id", "target_name", "price_index", F.lower("target_name").alias("_lname"))
-    keyed = texts.filter(F.length("q") > 0).withColumn("_gram", F.substring("q", 1, GRAM))
-    grams = names.select("*", F.explode(_grams(F.col("_lname"), GRAM)).alias("_gram"))
-    matched = keyed.join(grams, "_gram").filter(F.instr(F.col("_lname"), F.col("q")) > 0).drop("_gram", "_lname")
-    asked_empty = texts.filter(F.length("q") == 0)
-    empty = names.withColumn("q", F.lit("")).join(F.broadcast(asked_empty), "q", "left_semi").drop("_lname")
-    answers = top_n(
-        matched.unionByName(empty),
-        [F.col("price_index").desc_nulls_last(), F.col("target_id")],
-        n,
-        ["q"],
-    )
-    return reqs.join(answers, "q").select("request_id", "rank", "target_id", "target_name", "price_index")
+    order = [F.col("price_index").desc_nulls_last(), F.col("target_id")]
+
+    asked = texts.filter(F.length("q") > 0).select("q", F.explode(_pieces(F.col("q"), GRAM)).alias("piece"))
+    every_piece = F.array_distinct(F.flatten(F.array(*[_pieces(F.col("_lname"), F.lit(size)) for size in range(1, GRAM + 1)])))
+    listed = names.select("target_id", "price_index", F.explode(every_piece).alias("piece")).join(
+        asked.select("piece").distinct(), "piece", "left_semi")
+    short = top_n(listed, order, n, ["piece"]).join(
+        texts.filter(F.length("q").between(1, GRAM)), F.col("piece") == F.col("q")).select("q", "target_id")
+    sizes = listed.groupBy("piece").agg(F.count(F.lit(1)).alias("names"))
+    # a piece that no name has leaves its text without answers
+    rarest = asked.filter(F.length("q") > GRAM).join(sizes, "piece", "left").groupBy("q").agg(
+        F.min_by("piece", F.coalesce("names", F.lit(0))).alias("piece"))
+    long = rarest.join(listed.select("piece", "target_id"), "piece").join(names.select("target_id", "_lname"), "target_id").filter(
+        F.instr(F.col("_lname"), F.col("q")) > 0).select("q", "target_id")
+    everything = top_n(names, order, n).select(F.lit("").alias("q"), "target_id")
+    matched = short.unionByName(long).unionByName(everything).join(names.drop("_lname"), "target_id")
+    return reqs.join(top_n(matched, order, n, ["q"]), "q").select("request_id", "rank", "target_id", "target_name", "price_index")
 
 
 def sku_trend_requests_batch(requests: DataFrame, idx: DataFrame, default_days: int = 30) -> DataFrame:

@@ -323,19 +323,42 @@ PRODUCT_COLUMNS = ["product_id", "category_id", "name", "weight", "price", "chan
 
 def merge_product_updates(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Newest version of every product: updates by ``update_time``; catalogue rows only when never updated."""
-    base = products.withColumn("update_time", F.lit(None).cast("timestamp"))
-    candidates = base.unionByName(updates.dropDuplicates()).select(*PRODUCT_COLUMNS)
+    base = products if "update_time" in products.columns else products.withColumn("update_time", F.lit(None).cast("timestamp"))
+    candidates = base.select(*PRODUCT_COLUMNS).unionByName(updates.select(*PRODUCT_COLUMNS)).dropDuplicates()
     version = F.coalesce(F.col("update_time"), F.lit(_dt.datetime(1, 1, 1)).cast("timestamp"))
     newest = F.max_by(F.struct(*PRODUCT_COLUMNS), version)
     return candidates.groupBy("product_id").agg(newest.alias("_row")).select("_row.*")
 
 
+def _write_products(rows: DataFrame, path: str, buckets: int) -> None:
+    bucket = F.concat(F.pmod(F.xxhash64("product_id"), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+    write_partitioned(rows.select(*PRODUCT_COLUMNS, bucket.alias("bucket")), path, ["bucket"], replace="dynamic", sort_cols=["product_id"])
+
+
+def store_products(products: DataFrame, path: str, buckets: int = 16) -> None:
+    """Store the product dimension in folders by a hash of the product id; ``buckets`` can't be changed later."""
+    _write_products(merge_product_updates(products, products.limit(0).withColumn("update_time", F.lit(None).cast("timestamp"))), path, buckets)
+
+
+def upsert_products(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Merge change records into a stored product dimension; only the folders of changed products are read and rewritten."""
+    folders = partition_values(spark, path, "bucket")
+    buckets = int(folders[0].rsplit("-", 1)[1])
+    number = F.pmod(F.xxhash64("product_id"), F.lit(buckets))
+    touched = [f"{row[0]}-of-{buckets}" for row in updates.select(number).distinct().collect()]
+    merged = merge_product_updates(spark.read.parquet(path).filter(F.col("bucket").isin(touched)), updates)
+    staging = fresh_dir(spark, "upsert")  # the folders that are read are about to be replaced
+    merged.write.parquet(staging)
+    _write_products(spark.read.schema(merged.schema).parquet(staging), path, buckets)
+    delete_own_path(spark, staging)
+
+
 def product_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge catalogue change records and write the merged dimension as the new product table."""
-    out = out or fresh_dir(spark, "products")
-    merged = merge_product_updates(tables.products(spark, root), tables.product_updates(spark, root))
-    merged.write.mode("overwrite").parquet(f"{out}/products")
-    return spark.read.parquet(f"{out}/products").select(*PRODUCT_COLUMNS)
+    """Store the product dimension, merge the catalogue change records into it in place and return it."""
+    path = f"{out or fresh_dir(spark, 'products')}/products"
+    store_products(tables.products(spark, root), path)
+    upsert_products(spark, path, tables.product_updates(spark, root))
+    return read_layer(spark, path, PRODUCT_COLUMNS)
 
 
 # ---- stored quote table maintenance ------------------------------------------------------------
@@ -416,31 +439,45 @@ def compact_quotes(spark: SparkSession, root: str, month: str = "2025-08", out:
     return stored.filter((F.col("dt") >= F.lit(start)) & (F.col("dt") < F.lit(end)))
 
 
+def stored_files(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
+    """Rows, files and bytes of every partition of a stored layer.
+
+    No column is read, so the rows are counted from the files' footers alone.
+    """
+    per_file = spark.read.parquet(path).groupBy(
+        *partition_cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_file.groupBy(*partition_cols).agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("_size").cast("long").alias("bytes"))
+
+
+def layer_inventory(spark: SparkSession, out: str, layers: tuple[str, ...] = ("detail", "rejected", "index")) -> DataFrame:
+    """Per stored layer of a build: days covered, first and last day, rows, files and bytes, from footers alone."""
+    found = None
+    for layer in layers:
+        part = stored_files(spark, f"{out}/{layer}", ["dt"]).agg(
+            F.count("dt").alias("days"), F.min("dt").alias("first_day"), F.max("dt").alias("last_day"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "files", "bytes")]).select(F.lit(layer).alias("layer"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def build_inventory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the nightly index build and report what it stored."""
+    out = out or fresh_dir(spark, "index-build")
+    full_index_build(spark, root, out)
+    return layer_inventory(spark, out)
+
+
 def storage_inventory_of(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored day partition: rows, source files, load span, stored files and bytes."""
-    stored = spark.read.parquet(path).select(
-        "dt", "source_file", "loaded_at", F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_size").alias("_size"),
-    )
-    per_file = stored.groupBy("dt", "_file").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max("_size").alias("_size"),
-        F.min("loaded_at").alias("_first"),
-        F.max("loaded_at").alias("_last"),
-    )
-    files = per_file.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("_size").alias("bytes"),
-    )
-    sources = stored.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows"),
+    """Per stored day partition of quotes: rows, source files, load span, stored files and bytes."""
+    sources = spark.read.parquet(path).groupBy("dt").agg(
         F.countDistinct("source_file").alias("source_files"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    return sources.join(files, "dt").select(
-        "dt", "rows", "source_files", "first_loaded", "last_loaded", "files", F.col("bytes").cast("long")
-    )
+    return stored_files(spark, path, ["dt"]).join(sources, "dt").select(
+        "dt", "rows", "source_files", "first_loaded", "last_loaded", "files", "bytes")
 
 
 def storage_inventory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

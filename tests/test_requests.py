@@ -29,3 +29,23 @@ def test_every_page_of_the_anomaly_list(spark):
         rows.sort(key=lambda r: (-r[0].toordinal(), r[3] is None, -abs(r[3] or 0), r[1], r[2]))
         wanted = [(p, len(rows), *r) for p, r in enumerate(rows, 1) if (page - 1) * size < p <= page * size]
         assert sorted((r.position, r.total, r.dt, r.product_id, r.anomaly_type, r.change_rate) for r in found if r.request_id == n) == wanted
+
+
+def test_bulk_search_equals_a_plain_search(spark):
+    rng = random.Random(9)
+    letters = "aAbB牛奶 %("
+
+    def text(most):
+        return "".join(rng.choice(letters) for _ in range(rng.randrange(0, most)))
+
+    names = [(str(n), text(14), rng.choice([None, 90.0, 100.0, 110.0 + n % 5])) for n in range(150)] + [("999", None, 200.0)]
+    idx = spark.createDataFrame(
+        [("SKU", i, name, dt.date(2028, 1, 2), price) for i, name, price in names] + [("SKU", "1", "old ab", dt.date(2028, 1, 1), 1.0)],
+        "index_type string, target_id string, target_name string, dt date, price_index double")
+    asked = [None, "", "zzz", "牛奶", "牛奶牛奶牛奶"] + [text(7) for _ in range(80)]
+    found = requests.search_requests_batch(_requests(spark, [("/api/sku/search", q, None, None, None) for q in asked]), idx).collect()
+    for n, q in enumerate(asked):
+        hits = [r for r in names if r[1] is not None and (q or "").lower() in r[1].lower()]
+        hits.sort(key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
+        assert sorted((r.rank, r.target_id, r.target_name, r.price_index) for r in found if r.request_id == n) == [
+            (rank, *r) for rank, r in enumerate(hits[:20], 1)], q

@@ -1,6 +1,7 @@
 """Writing of partitioned layers and their retention."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -41,3 +42,32 @@ def test_expired_days_are_named_not_removed(spark):
     write_partitioned(days.withColumn("dt", F.to_date("dt")), path, ["dt"])
     assert batch.expired_days(spark, path, dt.date(2028, 3, 1)) == ["2027-03-01"]
     assert spark.read.parquet(path).count() == 2
+
+
+def test_rows_are_counted_without_reading_columns(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    write_partitioned(spark.range(100).selectExpr("id", "date_add(DATE'2028-01-01', int(id % 3)) AS dt"), path, ["dt"])
+    found = batch.stored_files(spark, path, ["dt"])
+    files = {p.parent.name: p.stat().st_size for p in tmp_path.rglob("*.parquet")}
+    assert {f"dt={r.dt}": (r["rows"], r.files, r.bytes) for r in found.collect()} == {
+        f"dt=2028-01-0{n + 1}": (34 if n == 0 else 33, 1, files[f"dt=2028-01-0{n + 1}"]) for n in range(3)}
+    assert "ReadSchema: struct<>" in found._jdf.queryExecution().toString()
+    (row,) = batch.layer_inventory(spark, str(tmp_path), ("layer",)).collect()
+    assert (row.layer, row.days, row.first_day, row["rows"], row.files) == ("layer", 3, dt.date(2028, 1, 1), 100, 3)
+
+
+def test_upsert_rewrites_only_changed_buckets(spark, tmp_path):
+    path, at = str(tmp_path / "products"), dt.datetime(2028, 1, 1)
+    schema = "product_id long, category_id long, name string, weight double, price double, change_count long"
+    batch.store_products(spark.createDataFrame([(n, 1, f"p{n}", 1.0, 2.0, 0) for n in range(200)], schema), path, buckets=8)
+    before = {p for p in Path(path).rglob("*.parquet")}
+    changes = [(5, 2, "new", 1.0, 3.0, 1, at), (5, 2, "older", 1.0, 3.0, 1, at - dt.timedelta(days=1)), (5, 2, "new", 1.0, 3.0, 1, at)]
+    batch.upsert_products(spark, path, spark.createDataFrame(changes, f"{schema}, update_time timestamp"))
+    assert len(before & {p for p in Path(path).rglob("*.parquet")}) == 7
+    rows = {r.product_id: r for r in spark.read.parquet(path).collect()}
+    assert len(rows) == 200 and (rows[5].name, rows[5].update_time, rows[6].name, rows[6].update_time) == ("new", at, "p6", None)
+    # a later, older change loses; a product that is new to the catalogue is added
+    late = [(5, 2, "late", 1.0, 3.0, 1, at - dt.timedelta(hours=1)), (900, 1, "added", None, None, None, at)]
+    batch.upsert_products(spark, path, spark.createDataFrame(late, f"{schema}, update_time timestamp"))
+    rows = {r.product_id: r.name for r in spark.read.parquet(path).collect()}
+    assert (len(rows), rows[5], rows[900]) == (201, "new", "added")
