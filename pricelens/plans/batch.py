@@ -9,13 +9,14 @@ only their partitions.
 """
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions import parse_id_text
-from pricelens.operators import analysis, anomalies, cleaning, indices, reports
+from pricelens.operators import analysis, anomalies, cleaning, indices, reports, serving
 from pricelens.operators.ranking import cumulative_counts
 from pricelens.plans.storage import delete_own_path, partition_values, read_layer, write_partitioned
 from pricelens.session import fresh_dir
@@ -146,7 +147,8 @@ def serving_refresh(spark: SparkSession, root: str, out: str | None = None, pref
     """Reload both dimensions, the index table and the anomalies as conformed serving tables.
 
     Each table is created if absent, replaced whole and stamped with the load
-    time; the result is the row count of every table.
+    time.  The new rows are written first and the table then turns to them, so
+    readers always find a whole table.  Returns the row count of every table.
     """
     out = out or fresh_dir(spark, "serving")
     build_detail(spark, root, out)
@@ -159,16 +161,16 @@ def serving_refresh(spark: SparkSession, root: str, out: str | None = None, pref
             tables.categories(spark, root).withColumn("parent", parse_id_text(F.col("parent")).cast("string")),
             ("category_id", "parent"),
         ),
-        "index": conform(idx, ("category_id", "category_id_l2", "category_id_l1")),
+        "index": serving.serving_index(idx, tables.products(spark, root), tables.categories(spark, root)),
         "anomalies": conform(an),
     }
     counts = []
     for name in SERVING_TABLES:
         table = f"{prefix}_{name}"
-        location = f"{out}/warehouse/{name}"
-        stamped = sources[name].withColumn("load_time", F.current_timestamp())
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        stamped.write.mode("overwrite").option("path", location).saveAsTable(table)
+        location = f"{out}/warehouse/{name}-{uuid.uuid4().hex[:12]}"
+        sources[name].withColumn("load_time", F.current_timestamp()).write.parquet(location)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         ))

@@ -69,3 +69,14 @@ def test_expired_days_leave_the_table_and_kept_files_stay(spark):
     assert spark.table(table).where(F.col("dt").isNotNull()).count() == 0
     assert {p: p.stat().st_mtime_ns for p in Path(out).rglob("*.parquet")} == files
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_serving_tables_turn_to_new_rows(spark):
+    for days in ([D1, D2], [D1]):
+        counts = {r.table_name: r["rows"] for r in batch.serving_refresh(spark, _root(spark, days), prefix="shown").collect()}
+        expected = jobs.index_table(spark, _root(spark, days)).count()
+        assert (counts["products"], counts["categories"], counts["index"]) == (2, 9, expected)
+        served = spark.table("shown_index")
+        assert served.count() == expected and {r.dt for r in served.select("dt").distinct().collect()} == {str(d) for d in days}
+    for name in batch.SERVING_TABLES:
+        spark.sql(f"DROP TABLE shown_{name}")
