@@ -77,8 +77,11 @@ def _summed(weights: np.ndarray, features: list[list[int]]) -> np.ndarray:
     return out
 
 
-def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Forward-backward: probability of each label at each word of many chains, which follow each other in ``scores``."""
+def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Forward-backward: probability of each label at each word of many chains, which follow each other in ``scores``.
+
+    Adds to ``pairs``, if given, how often each label is expected to follow each other one.
+    """
     if not len(scores):
         return scores
     order = np.argsort(-lengths, kind="stable")
@@ -95,7 +98,10 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
         forward[at] = last
     for t in range(len(running) - 2, -1, -1):
         at = starts[:running[t + 1]] + t
-        now = (emit[at + 1] * backward[at + 1]) @ step.T
+        ahead = emit[at + 1] * backward[at + 1]
+        now = ahead @ step.T
+        if pairs is not None:
+            pairs += (forward[at] / (forward[at] * now).sum(axis=1, keepdims=True)).T @ ahead * step
         backward[at] = now / now.sum(axis=1, keepdims=True)
     both = forward * backward
     return both / both.sum(axis=1, keepdims=True)
@@ -141,28 +147,42 @@ def fit(texts: list[tuple[str, str]], rounds: int = 60, chains: int = 3000, chai
     lengths = np.full(chains, chain)
     inner = np.arange(len(words)) % chain != chain - 1
     follows = truth[:-1][inner[:-1]].T @ truth[1:][inner[:-1]]
-    # labels are known in training, so the chance of a switch can be counted; the weights are fitted to the whole chain
-    transitions = np.log((follows + 1) / (follows + 1).sum(axis=1, keepdims=True))
+    transitions, switched = np.zeros_like(follows), np.zeros_like(follows) + 1e-8
     weights = np.zeros((FEATURES, len(languages)))
     speed = np.zeros(FEATURES) + 1e-8
     for _ in range(rounds):
         scores = _summed(weights, features)
-        missed = truth - marginals(scores[word], lengths, transitions)
+        expected = np.zeros_like(follows)
+        missed = truth - marginals(scores[word], lengths, transitions, expected)
         by_word = np.stack([np.bincount(word, missed[:, k], len(features)) for k in range(len(languages))], axis=1)
         slope = np.stack([np.bincount(flat, by_word[owner, k], FEATURES) for k in range(len(languages))], axis=1) / len(words)
         slope -= 1e-6 * weights
         speed += (slope ** 2).sum(axis=1)
         weights += 0.3 * slope / np.sqrt(speed)[:, None]
+        slope = (follows - expected) / len(words) - 1e-6 * transitions
+        switched += slope ** 2
+        transitions += 0.3 * slope / np.sqrt(switched)
     return LanguageModel(languages, weights, transitions, lexicon)
 
 
-def train(labelled: DataFrame, max_docs: int = 2000) -> LanguageModel:
-    """Fit a model on a random sample of about ``max_docs`` rows of ``text`` and ``lang``; null rows are left out."""
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    share = min(1.0, max_docs / max(1, labelled.where("lang IS NOT NULL").count()))
-    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    sample = known.where(ticket < int(share * 1_000_000)).limit(2 * max_docs).collect()
-    return fit(sorted((row.text, row.lang) for row in sample))
+def training_sample(labelled: DataFrame, per_language: int = 500, most_words: int = 400) -> DataFrame:
+    """About ``per_language`` random texts of every language (all, if there are fewer): ``text`` and ``lang``.
+
+    Of a longer text it takes ``most_words`` words in a row from a random place,
+    so the sample's size is bounded by the number of languages.
+    """
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("doc_id", "text").alias("mark"))
+    sizes = labelled.where("text IS NOT NULL AND lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("size"))
+    ticket = F.col("mark") / 2.0**64 + 0.5  # spread evenly from 0 to 1
+    chosen = known.join(F.broadcast(sizes), "lang").where(ticket * F.col("size") < per_language)
+    words = F.split("text", r"\s+")
+    first = F.pmod(F.xxhash64("mark"), F.greatest(F.size(words) - most_words + 1, F.lit(1))).cast("int") + 1
+    return chosen.select(F.array_join(F.slice(words, first, most_words), " ").alias("text"), "lang")
+
+
+def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
+    """Fit a model on a bounded random sample of rows of ``text`` and ``lang``; null rows are left out."""
+    return fit(sorted(map(tuple, training_sample(labelled, per_language).collect())))
 
 
 def identify(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float]]:

@@ -96,7 +96,7 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predict each document's language by a model that is fitted on four fifths of the documents."""
     docs = read_table(spark, root, "documents")
-    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(0))  # a row without an id is never learned from
     model = language.train(docs.where(fold != 0))
     found = language.predict(docs, model)
     return found.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
