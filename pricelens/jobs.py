@@ -4,6 +4,10 @@
 Every function reads the whole tables and runs the full chain lazily; within
 one call the chain is built once (``PriceIndexInputs``), so repeated uses of
 the same layer share one plan and Spark reuses its exchanges.
+
+Queries of the index and the anomalies also take ``store``, the folder that the
+nightly build wrote; they then read the stored tables, of which Spark opens only
+the index types and days that a query asks for.
 """
 
 import datetime as _dt
@@ -24,17 +28,23 @@ from pricelens.operators import (
     requests,
     serving,
 )
-from pricelens.plans.batch import merge_product_updates
+from pricelens.plans import batch
+from pricelens.plans.storage import path_exists, read_layer
 from pricelens.sources import quotes as quote_sources
 from pricelens.sources import tables
 
 
 class PriceIndexInputs:
-    """Raw tables of one folder and the derived layers, built lazily once."""
+    """Raw tables of one folder and the derived layers, built lazily once.
+
+    With ``store``, the folder of a nightly build, the detail, the index and the
+    anomalies are read from there.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, store: str | None = None):
         self.spark = spark
         self.root = root
+        self.store = store
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -54,6 +64,8 @@ class PriceIndexInputs:
 
     @cached_property
     def detail(self) -> DataFrame:
+        if self.store:
+            return batch.read_detail(self.spark, self.store)
         return cleaning.price_detail(self.quotes, self.products, self.categories)
 
     @cached_property
@@ -82,10 +94,14 @@ class PriceIndexInputs:
 
     @cached_property
     def index(self) -> DataFrame:
+        if self.store:
+            return batch.read_index(self.spark, self.store)
         return indices.index_table(self.sku, self.l2, self.l1, self.overall, self.fisher)
 
     @cached_property
     def anomalies(self) -> DataFrame:
+        if self.store and path_exists(self.spark, f"{self.store}/anomalies"):
+            return read_layer(self.spark, f"{self.store}/anomalies", anomalies.ANOMALY_COLUMNS)
         return anomalies.anomaly_table(self.sku)
 
     @cached_property
@@ -93,8 +109,8 @@ class PriceIndexInputs:
         return reports.daily_report(self.index, self.anomalies, self.products, self.categories)
 
 
-def _inputs(spark: SparkSession, root: str) -> PriceIndexInputs:
-    return PriceIndexInputs(spark, root)
+def _inputs(spark: SparkSession, root: str, store: str | None = None) -> PriceIndexInputs:
+    return PriceIndexInputs(spark, root, store)
 
 
 # ---- cleaning and sources -------------------------------------------------
@@ -290,7 +306,7 @@ def index_revisions(spark, root):
 def catalogue_change_impact(spark, root):
     """Every stored index as it is and as it would be after merging the catalogue changes."""
     before, after = _inputs(spark, root), _inputs(spark, root)
-    merged = merge_product_updates(before.products, tables.product_updates(spark, root))
+    merged = batch.merge_product_updates(before.products, tables.product_updates(spark, root))
     after.products = merged.select(*before.products.columns)
     return analysis.compare_indices(before.index, after.index, ("index_before", "index_after", "difference"))
 
@@ -303,229 +319,229 @@ def quote_file_audit(spark, root):
 
 # ---- anomalies --------------------------------------------------------------
 
-def anomaly_jump(spark, root):
-    return anomalies.anomaly_jump(_inputs(spark, root).sku)
+def anomaly_jump(spark, root, store=None):
+    return anomalies.anomaly_jump(_inputs(spark, root, store).sku)
 
 
-def anomaly_zscore(spark, root):
-    return anomalies.anomaly_zscore(_inputs(spark, root).sku)
+def anomaly_zscore(spark, root, store=None):
+    return anomalies.anomaly_zscore(_inputs(spark, root, store).sku)
 
 
-def anomaly_range(spark, root):
-    return anomalies.anomaly_range(_inputs(spark, root).sku)
+def anomaly_range(spark, root, store=None):
+    return anomalies.anomaly_range(_inputs(spark, root, store).sku)
 
 
-def anomaly_nonpositive(spark, root):
-    return anomalies.anomaly_nonpositive(_inputs(spark, root).sku)
+def anomaly_nonpositive(spark, root, store=None):
+    return anomalies.anomaly_nonpositive(_inputs(spark, root, store).sku)
 
 
-def anomaly_table(spark, root):
+def anomaly_table(spark, root, store=None):
     """All four anomaly rules stacked (computed, not stored)."""
-    return _inputs(spark, root).anomalies
+    return _inputs(spark, root, store).anomalies
 
 
-def anomaly_summary(spark, root):
-    return anomalies.anomaly_summary(_inputs(spark, root).anomalies)
+def anomaly_summary(spark, root, store=None):
+    return anomalies.anomaly_summary(_inputs(spark, root, store).anomalies)
 
 
-def anomaly_top_products(spark, root):
-    x = _inputs(spark, root)
+def anomaly_top_products(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return anomalies.anomaly_top_products(x.anomalies, x.products)
 
 
-def anomaly_type_counts(spark, root):
-    return anomalies.anomaly_type_counts(_inputs(spark, root).anomalies)
+def anomaly_type_counts(spark, root, store=None):
+    return anomalies.anomaly_type_counts(_inputs(spark, root, store).anomalies)
 
 
-def anomaly_filter_counts(spark, root):
-    return anomalies.anomaly_filter_counts(_inputs(spark, root).anomalies)
+def anomaly_filter_counts(spark, root, store=None):
+    return anomalies.anomaly_filter_counts(_inputs(spark, root, store).anomalies)
 
 
-def anomaly_page(spark, root, date=None, anomaly_type="all", page=2, page_size=20):
-    return anomalies.anomaly_page(_inputs(spark, root).anomalies, date, anomaly_type, page, page_size)
+def anomaly_page(spark, root, date=None, anomaly_type="all", page=2, page_size=20, store=None):
+    return anomalies.anomaly_page(_inputs(spark, root, store).anomalies, date, anomaly_type, page, page_size)
 
 
-def implied_previous_price(spark, root):
-    return anomalies.implied_previous_price(_inputs(spark, root).anomalies)
+def implied_previous_price(spark, root, store=None):
+    return anomalies.implied_previous_price(_inputs(spark, root, store).anomalies)
 
 
-def jumps_back_to_base(spark, root):
-    return anomalies.jumps_back_to_base(_inputs(spark, root).anomalies)
+def jumps_back_to_base(spark, root, store=None):
+    return anomalies.jumps_back_to_base(_inputs(spark, root, store).anomalies)
 
 
 # ---- dashboard ----------------------------------------------------------------
 
-def latest_date(spark, root):
-    return dashboard.latest_date(_inputs(spark, root).index)
+def latest_date(spark, root, store=None):
+    return dashboard.latest_date(_inputs(spark, root, store).index)
 
 
-def list_dates(spark, root, n=365):
-    return dashboard.list_dates(_inputs(spark, root).index, n)
+def list_dates(spark, root, n=365, store=None):
+    return dashboard.list_dates(_inputs(spark, root, store).index, n)
 
 
-def overview(spark, root):
-    x = _inputs(spark, root)
+def overview(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return dashboard.overview(x.index, x.anomalies)
 
 
-def overall_trend(spark, root, days=30):
-    return dashboard.overall_trend(_inputs(spark, root).index, days)
+def overall_trend(spark, root, days=30, store=None):
+    return dashboard.overall_trend(_inputs(spark, root, store).index, days)
 
 
-def trend_calendar_window(spark, root, days=30):
-    return dashboard.trend_calendar_window(_inputs(spark, root).index, days)
+def trend_calendar_window(spark, root, days=30, store=None):
+    return dashboard.trend_calendar_window(_inputs(spark, root, store).index, days)
 
 
-def category_ranking(spark, root):
-    return dashboard.category_ranking(_inputs(spark, root).index)
+def category_ranking(spark, root, store=None):
+    return dashboard.category_ranking(_inputs(spark, root, store).index)
 
 
-def category_trend(spark, root, key="1010000000", days=30):
-    return dashboard.category_trend(_inputs(spark, root).index, key, days)
+def category_trend(spark, root, key="1010000000", days=30, store=None):
+    return dashboard.category_trend(_inputs(spark, root, store).index, key, days)
 
 
-def all_category_trends(spark, root, days=365):
-    return dashboard.all_category_trends(_inputs(spark, root).index, days)
+def all_category_trends(spark, root, days=365, store=None):
+    return dashboard.all_category_trends(_inputs(spark, root, store).index, days)
 
 
-def category_movers(spark, root, key="1010000000", n=10):
-    return dashboard.category_movers(_inputs(spark, root).index, key, n)
+def category_movers(spark, root, key="1010000000", n=10, store=None):
+    return dashboard.category_movers(_inputs(spark, root, store).index, key, n)
 
 
-def category_top_skus(spark, root, key="1010000000", n=100):
-    return dashboard.category_top_skus(_inputs(spark, root).index, key, n)
+def category_top_skus(spark, root, key="1010000000", n=100, store=None):
+    return dashboard.category_top_skus(_inputs(spark, root, store).index, key, n)
 
 
-def sku_search(spark, root, q="牛奶", n=20):
-    return dashboard.sku_search(_inputs(spark, root).index, q, n)
+def sku_search(spark, root, q="牛奶", n=20, store=None):
+    return dashboard.sku_search(_inputs(spark, root, store).index, q, n)
 
 
-def sku_trend(spark, root, sku_id="100000000007", days=30):
-    return dashboard.sku_trend(_inputs(spark, root).index, sku_id, days)
+def sku_trend(spark, root, sku_id="100000000007", days=30, store=None):
+    return dashboard.sku_trend(_inputs(spark, root, store).index, sku_id, days)
 
 
-def top_gainers(spark, root, n=10):
-    return dashboard.top_gainers(_inputs(spark, root).index, n)
+def top_gainers(spark, root, n=10, store=None):
+    return dashboard.top_gainers(_inputs(spark, root, store).index, n)
 
 
-def top_losers(spark, root, n=10):
-    return dashboard.top_losers(_inputs(spark, root).index, n)
+def top_losers(spark, root, n=10, store=None):
+    return dashboard.top_losers(_inputs(spark, root, store).index, n)
 
 
-def top_volatile(spark, root, n=10):
-    return dashboard.top_volatile(_inputs(spark, root).index, n)
+def top_volatile(spark, root, n=10, store=None):
+    return dashboard.top_volatile(_inputs(spark, root, store).index, n)
 
 
-def change_histogram(spark, root):
-    return dashboard.change_histogram(_inputs(spark, root).index)
+def change_histogram(spark, root, store=None):
+    return dashboard.change_histogram(_inputs(spark, root, store).index)
 
 
-def volatile_histogram(spark, root, n=50):
-    return dashboard.volatile_histogram(_inputs(spark, root).index, n)
+def volatile_histogram(spark, root, n=50, store=None):
+    return dashboard.volatile_histogram(_inputs(spark, root, store).index, n)
 
 
-def sku_peak_days(spark, root, name="Kalomi 纯牛奶 250ml×12", since=_dt.date(2026, 1, 1)):
-    return dashboard.sku_peak_days(_inputs(spark, root).index, name, since)
+def sku_peak_days(spark, root, name="Kalomi 纯牛奶 250ml×12", since=_dt.date(2026, 1, 1), store=None):
+    return dashboard.sku_peak_days(_inputs(spark, root, store).index, name, since)
 
 
 # ---- reports ----------------------------------------------------------------
 
-def daily_report(spark, root):
+def daily_report(spark, root, store=None):
     """One nested report per index day (computed, not stored)."""
-    return _inputs(spark, root).reports
+    return _inputs(spark, root, store).reports
 
 
-def live_report(spark, root):
-    x = _inputs(spark, root)
+def live_report(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return reports.live_report(x.index, x.anomalies)
 
 
-def daily_report_observed(spark, root):
-    return reports.daily_report_observed(_inputs(spark, root).index)
+def daily_report_observed(spark, root, store=None):
+    return reports.daily_report_observed(_inputs(spark, root, store).index)
 
 
-def report_lookup(spark, root, date=None, n=3):
-    return reports.report_lookup(_inputs(spark, root).reports, date, n)
+def report_lookup(spark, root, date=None, n=3, store=None):
+    return reports.report_lookup(_inputs(spark, root, store).reports, date, n)
 
 
 # ---- request batches ----------------------------------------------------------
 
-def search_requests_batch(spark, root):
-    x = _inputs(spark, root)
+def search_requests_batch(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return requests.search_requests_batch(x.requests, x.index)
 
 
-def sku_trend_requests_batch(spark, root):
-    x = _inputs(spark, root)
+def sku_trend_requests_batch(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return requests.sku_trend_requests_batch(x.requests, x.index)
 
 
-def category_trend_requests_batch(spark, root):
-    x = _inputs(spark, root)
+def category_trend_requests_batch(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return requests.category_trend_requests_batch(x.requests, x.index)
 
 
-def anomaly_page_requests_batch(spark, root):
-    x = _inputs(spark, root)
+def anomaly_page_requests_batch(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return requests.anomaly_page_requests_batch(x.requests, x.anomalies)
 
 
 # ---- quality and profiles -------------------------------------------------------
 
-def null_rates(spark, root):
-    return quality.null_rates(_inputs(spark, root).index)
+def null_rates(spark, root, store=None):
+    return quality.null_rates(_inputs(spark, root, store).index)
 
 
-def domain_checks(spark, root):
-    x = _inputs(spark, root)
+def domain_checks(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.domain_checks(x.index, x.anomalies)
 
 
-def reconcile_sku_index(spark, root):
-    return quality.reconcile_sku_index(_inputs(spark, root).index)
+def reconcile_sku_index(spark, root, store=None):
+    return quality.reconcile_sku_index(_inputs(spark, root, store).index)
 
 
-def product_coverage(spark, root):
-    x = _inputs(spark, root)
+def product_coverage(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.product_coverage(x.products, x.index)
 
 
-def category_coverage(spark, root):
-    x = _inputs(spark, root)
+def category_coverage(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.category_coverage(x.products, x.index)
 
 
-def detector_accuracy(spark, root):
-    x = _inputs(spark, root)
+def detector_accuracy(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.detector_accuracy(x.index, x.anomalies)
 
 
-def change_statistics(spark, root):
-    return quality.change_statistics(_inputs(spark, root).index)
+def change_statistics(spark, root, store=None):
+    return quality.change_statistics(_inputs(spark, root, store).index)
 
 
-def index_table_profile(spark, root):
-    x = _inputs(spark, root)
+def index_table_profile(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.index_table_profile(x.index, x.anomalies)
 
 
-def dimension_profile(spark, root):
-    x = _inputs(spark, root)
+def dimension_profile(spark, root, store=None):
+    x = _inputs(spark, root, store)
     return quality.dimension_profile(x.products, x.categories)
 
 
-def daily_detail_profile(spark, root):
-    return quality.daily_detail_profile(_inputs(spark, root).detail)
+def daily_detail_profile(spark, root, store=None):
+    return quality.daily_detail_profile(_inputs(spark, root, store).detail)
 
 
-def daily_sku_profile(spark, root):
-    return quality.daily_sku_profile(_inputs(spark, root).index)
+def daily_sku_profile(spark, root, store=None):
+    return quality.daily_sku_profile(_inputs(spark, root, store).index)
 
 
-def daily_category_profile(spark, root):
-    return quality.daily_category_profile(_inputs(spark, root).index)
+def daily_category_profile(spark, root, store=None):
+    return quality.daily_category_profile(_inputs(spark, root, store).index)
 
 
-def approx_change_quantiles(spark, root):
-    return quality.approx_change_quantiles(_inputs(spark, root).index)
+def approx_change_quantiles(spark, root, store=None):
+    return quality.approx_change_quantiles(_inputs(spark, root, store).index)
 

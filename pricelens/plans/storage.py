@@ -81,12 +81,15 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], repla
     ``replace='dynamic'`` replaces only the partitions present in ``df``.
     Rows are gathered by the partition columns first, so each partition gets few
     files.  One task writes a partition up to 200 shuffle partitions; where
-    more are set for larger data, as many more tasks share it.
+    more are set for larger data, as many more tasks share it.  The number of
+    tasks is fixed, as opening a file for every partition takes longer than
+    writing few rows, and merged tasks would do that one after the other.
     """
-    tasks = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 200)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, parts // 200)
     rest = [c for c in df.columns if c not in partition_cols]
     share = [F.pmod(F.xxhash64(*rest), F.lit(tasks))] if tasks > 1 and rest else []
-    out = df.repartition(*partition_cols, *share)
+    out = df.repartition(parts, *partition_cols, *share)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (

@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    # day folders are listed many to a task; the default starts a task for each
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

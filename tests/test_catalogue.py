@@ -80,3 +80,10 @@ def test_serving_tables_turn_to_new_rows(spark):
         assert served.count() == expected and {r.dt for r in served.select("dt").distinct().collect()} == {str(d) for d in days}
     for name in batch.SERVING_TABLES:
         spark.sql(f"DROP TABLE shown_{name}")
+
+
+def test_queries_of_a_stored_build_equal_those_from_raw_quotes(spark):
+    root, out = _root(spark, [D1, D2]), fresh_dir(spark, "build")
+    batch.full_index_build(spark, root, out)
+    for query in (jobs.overall_trend, jobs.top_gainers, jobs.overview, jobs.sku_trend, jobs.anomaly_table, jobs.live_report, jobs.daily_report):
+        assert _rows(query(spark, root, store=out)) == _rows(query(spark, root)), query.__name__
