@@ -6,8 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SHIFT = 46
-_SLOTS = 1 << (64 - _SHIFT)
+_SHIFT = 44
 
 
 @dataclass
@@ -53,49 +52,61 @@ class Grammar:
         return np.diff(total[np.concatenate(([0], self.ends))])
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4, min_gain: float = 0.1) -> Grammar:
+def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4) -> Grammar:
     """Build the grammar of ``ids``, whose documents end at ``ends``; all ids lie below ``base``.
 
     Each pass counts the pairs of neighbours and replaces the frequent ones,
-    the most frequent first where they overlap.  The first pass that
-    shortens the sequence by less than ``min_gain`` is the last.  Pairs are counted in a
-    table of slots; pairs that share a slot take turns, as its key changes
-    with every pass.  No pair crosses the end of a document.
+    the most frequent first where they overlap, until no pair is used
+    ``min_uses`` times.  A pair that is rare once stays rare, so after the first
+    pass only places with a frequent pair or a new symbol are looked at.  No
+    pair crosses the end of a document.
     """
     seq = ids.astype(np.uint32)
     final = np.zeros(len(seq), bool)
     final[ends[ends > 0] - 1] = True
     rules, levels, total = [], [], 0
-    gain = 1.0
-    while len(seq) > 1 and gain >= min_gain:
-        pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
-        key = np.uint64(0x9E3779B97F4A7C15 + 2 * len(levels))
-        slot = ((pair * key) >> np.uint64(_SHIFT)).astype(np.int64)
-        holder = np.zeros(_SLOTS, np.uint64)
-        holder[slot] = pair
-        known = holder[slot] == pair
-        known &= ~final[:-1]
-        uses = np.bincount(slot[known], minlength=_SLOTS).astype(np.int32)
-        uses[uses < min_uses] = 0
-        rank = np.zeros(len(slot) + 2, np.int32)
-        np.multiply(uses[slot], known, out=rank[1:-1])
-        at = np.flatnonzero((rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))
-        uses = np.bincount(slot[at], minlength=_SLOTS)
-        at = at[uses[slot[at]] >= min_uses]
-        if not len(at):
+    at = np.flatnonzero(~final)
+    ranks, look = np.zeros(len(seq) + 2, np.int64), np.zeros(len(seq), bool)
+    while True:
+        pair = (seq[at].astype(np.uint64) << np.uint64(32)) | seq[at + 1]
+        # a rough count leaves most rare pairs out of the exact one
+        mixed = pair * np.uint64(0x9E3779B97F4A7C15)
+        slot = (mixed >> np.uint64(_SHIFT)).astype(np.int64)
+        often = np.bincount(slot, minlength=1)[slot] >= min_uses
+        at, pair = at[often], pair[often]
+        value, which, uses = np.unique(pair, return_inverse=True, return_counts=True)
+        frequent = np.flatnonzero(uses >= min_uses)
+        order = np.lexsort((value[frequent] * np.uint64(0x9E3779B97F4A7C15), uses[frequent]))
+        rank = np.zeros(len(value), np.int64)
+        rank[frequent[order]] = np.arange(1, len(order) + 1)
+        while True:
+            ranks[at + 1] = rank[which]
+            best = (rank[which] > ranks[at]) & (rank[which] >= ranks[at + 2])
+            placed = np.bincount(which[best], minlength=len(value))
+            if (placed >= min_uses).any() or not placed.any():
+                break
+            rank[np.argmax(np.where(placed, rank, 0))] = 0  # overlaps leave it too few places, so it makes room for others
+        ranks[at + 1] = 0
+        best &= placed[which] >= min_uses
+        hit = at[best]
+        if not len(hit):
             break
-        used = np.flatnonzero(uses >= min_uses)
-        number = np.zeros(_SLOTS, np.uint32)
+        used = np.flatnonzero(placed >= min_uses)
+        number = np.zeros(len(value), np.uint32)
         number[used] = np.arange(base + total, base + total + len(used), dtype=np.uint32)
-        rules.append(np.stack([holder[used] >> np.uint64(32), holder[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        rules.append(np.stack([value[used] >> np.uint64(32), value[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         total += len(used)
         levels.append(total)
-        seq[at] = number[slot[at]]
-        final[at] = final[at + 1]
-        keep = np.ones(len(seq), bool)
-        keep[at + 1] = False
-        gain = len(at) / len(seq)
-        seq, final = seq[keep], final[keep]
+        seq[hit] = number[which[best]]
+        final[hit] = final[hit + 1]
+        gone = hit + 1
+        seq, final = np.delete(seq, gone), np.delete(final, gone)
+        look[at[uses[which] >= min_uses]] = look[hit] = look[hit[hit > 0] - 1] = True
+        look[gone] = False
+        at = np.flatnonzero(look[:len(seq) + len(gone)])
+        look[at] = False
+        at -= np.searchsorted(gone, at)
+        at = at[~final[at]]
     every = np.concatenate(rules) if rules else np.empty((0, 2), np.uint32)
     lengths = np.ones(base + total, np.int64)
     done = 0
