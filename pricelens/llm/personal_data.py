@@ -19,7 +19,8 @@ CUES = ("account", "acct", "iban", "passport", "password", "passwd", "api_key",
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9+][\x20().0-9+-]*")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# never starts within a run of digits, where it would read the same run again and again
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _VALUE = re.compile(r"""(?:\x20(?:number|no\.?|id))?\x20?[:=#]?\x20?["']?([A-Za-z0-9][A-Za-z0-9_-]{7,})""")
@@ -60,7 +61,7 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
                 continue
             numbers_end = _NUMBERS.match(text, at).end()
             for m in _IP.finditer(text, at, numbers_end):
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
                     found["ip"].append(m.span())
             for m in _CARD.finditer(text, at, numbers_end):
                 if 13 <= len(digits := _digits(m[0])) <= 19 and _passes_luhn(digits):
