@@ -21,23 +21,39 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of every line that ten or more documents share, keep the first; documents with nothing left go."""
-    cleaned = lines.drop_common_lines(docs, min_docs=10, keep_first=True)
-    left = cleaned.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(BLANKS)) != ""))
+    own = {name: f"_own_{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    cleaned = lines.drop_common_lines(docs.withColumnsRenamed(own), min_docs=10, keep_first=True)
+    left = cleaned.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(BLANKS)) != "")).drop("n_lines", "n_dropped")
+    left = left.withColumnsRenamed({new: name for name, new in own.items()})
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+#: Tells documents apart whose ids are missing or repeated; only copies of a whole row share it.
+_ROW = "xxhash64(doc_id, text)"
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=4, max_distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near copies: the one with the smallest id, ids that are missing last."""
+    keyed = docs.withColumn("_row", F.expr(_ROW))
+    groups = stored(simhash.near_duplicates(
+        keyed.select(F.col("_row").alias("doc_id"), "text"), words_per_shingle=4, max_distance=4).select("doc_id", "component_id"), "groups")
+    ids = keyed.select("_row", F.col("doc_id").alias("id")).join(groups.distinct(), F.col("_row") == F.col("doc_id"))
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.isnull("id").alias("none"), "id", "_row")).alias("first"))
+    kept = first.select("first._row").join(groups.groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("_copies")), "_row")
+    chosen = keyed.join(kept, "_row")
+    once = chosen.where("_copies = 1")
+    if not kept.where("_copies > 1").isEmpty():
+        once = once.unionByName(chosen.where("_copies > 1").dropDuplicates(["doc_id", "text"]))
+    return once.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources share the words by their weights."""
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    keyed = docs.withColumn("_row", F.expr(_ROW))
+    sizes = stored(keyed.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size")), "sizes")
     mixed = mixing.mix(sizes, mixing.cyclic_weights(sizes))
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = mixed.groupBy(F.col("doc_id").alias("_row")).agg(F.max("copies").alias("_times")).where("_times > 0")
+    return keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
