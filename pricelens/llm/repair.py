@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-_SHIFT = 44
+_MANY, _SHIFT = 100_000, 44
 
 
 @dataclass
@@ -26,22 +27,33 @@ class Grammar:
     levels: np.ndarray
     lengths: np.ndarray
 
+    def _spelled(self, symbols: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Ids of some symbols in a row; those of rule ``r`` begin at ``starts[r]`` of ``ids``."""
+        pairs = symbols >= self.base
+        rule = np.where(pairs, symbols, self.base) - self.base
+        size = np.where(pairs, self.lengths[rule], 1) if len(self.rules) else np.ones(len(symbols), np.int64)
+        out = np.repeat(symbols, size)
+        inner = np.flatnonzero(np.repeat(pairs, size))
+        shift = starts[rule[pairs]] - (np.cumsum(size) - size)[pairs]
+        out[inner] = ids[inner + np.repeat(shift, size[pairs])]
+        return out
+
+    @cached_property
+    def _rule_ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each rule's ids begin, and the ids of all rules in a row."""
+        ends = np.cumsum(self.lengths)
+        ids, done = np.empty(ends[-1] if len(ends) else 0, np.uint32), 0
+        for level in self.levels:
+            ids[ends[done] - self.lengths[done]:ends[level - 1]] = self._spelled(self.rules[done:level].ravel(), ends - self.lengths, ids)
+            done = level
+        return ends - self.lengths, ids
+
     def expand(self, first: int = 0, last: int | None = None) -> np.ndarray:
         """Ids of the documents first..last-1 (all by default)."""
         last = len(self.ends) if last is None else last
         if last <= first:
             return np.empty(0, np.uint32)
-        seq = self.symbols[self.ends[first - 1] if first else 0:self.ends[last - 1]]
-        for low in [*self.levels[:-1][::-1], 0][: len(self.levels)]:
-            pairs = seq >= self.base + low
-            at = np.arange(len(seq)) + np.cumsum(pairs) - pairs
-            out = np.empty(len(seq) + np.count_nonzero(pairs), np.uint32)
-            rules = self.rules[seq[pairs] - self.base]
-            out[at[~pairs]] = seq[~pairs]
-            out[at[pairs]] = rules[:, 0]
-            out[at[pairs] + 1] = rules[:, 1]
-            seq = out
-        return seq
+        return self._spelled(self.symbols[self.ends[first - 1] if first else 0:self.ends[last - 1]], *self._rule_ids)
 
     def token_counts(self) -> np.ndarray:
         """Number of ids of each document, from the expansion lengths alone."""
@@ -69,11 +81,10 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int, min_uses: int = 4) ->
     ranks, look = np.zeros(len(seq) + 2, np.int64), np.zeros(len(seq), bool)
     while True:
         pair = (seq[at].astype(np.uint64) << np.uint64(32)) | seq[at + 1]
-        # a rough count leaves most rare pairs out of the exact one
-        mixed = pair * np.uint64(0x9E3779B97F4A7C15)
-        slot = (mixed >> np.uint64(_SHIFT)).astype(np.int64)
-        often = np.bincount(slot, minlength=1)[slot] >= min_uses
-        at, pair = at[often], pair[often]
+        if len(at) > _MANY:  # a rough count leaves most rare pairs out of the exact one
+            slot = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(_SHIFT)).astype(np.int64)
+            often = np.bincount(slot)[slot] >= min_uses
+            at, pair = at[often], pair[often]
         value, which, uses = np.unique(pair, return_inverse=True, return_counts=True)
         frequent = np.flatnonzero(uses >= min_uses)
         order = np.lexsort((value[frequent] * np.uint64(0x9E3779B97F4A7C15), uses[frequent]))
