@@ -9,13 +9,12 @@ bounded by the date span.
 range-partitioned and sorted, a running sum is taken inside every partition,
 and each partition is shifted by the totals of the partitions before it (a
 table with one row per partition).  The partitioned data is checkpointed to the
-shared checkpoint folder first, so the per-partition totals and the running
-sums are read from the same physical partitions.
+shared checkpoint folder first, so the totals and the running sums are of the
+same ranges.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.session import work_dir
 
@@ -35,37 +34,22 @@ def positions_by_day(df: DataFrame, day_col: str, day_desc: bool, order_cols: li
     ).drop("_offset", "_in_day")
 
 
-def _running_sum(weight_col: str):
-    """Running total of ``weight_col`` before each row, streamed batch by batch in partition order."""
-
-    def run(batches):
-        carried = 0
-        for pdf in batches:
-            weights = pdf[weight_col].astype("int64")
-            pdf["_before"] = carried + weights.cumsum() - weights
-            carried += int(weights.sum())
-            yield pdf
-
-    return run
-
-
 def cumulative_counts(df: DataFrame, order_cols: list[str], weight_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``_start``: total ``weight_col`` of all rows before this row in ascending ``order_cols``.
 
-    Partitions are sorted, so the running total is carried across the Arrow
-    batches of a partition without holding the partition in memory.
+    A window takes the running total within each range of the order, whose rows
+    stream past it sorted.
     """
     spark = df.sparkSession
     work_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_before", T.LongType())])
-    local = ranged.mapInPandas(_running_sum(weight_col), schema)
+    in_range = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_before", F.sum(weight_col).over(in_range) - F.col(weight_col))
     totals = ranged.groupBy("_pid").agg(F.sum(weight_col).alias("_total"))
     prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(prior), F.lit(0))).drop("_total")

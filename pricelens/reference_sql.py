@@ -186,4 +186,25 @@ ORACLE_SQL.update({
         WHERE index_type = 'SKU' AND mom_change_rate IS NOT NULL
           AND dt = (SELECT max(dt) FROM idx WHERE index_type = 'SKU')
         ORDER BY rank LIMIT 10""",
+    "change_date_detail": f"""
+        WITH dated AS (
+          SELECT *, {_PARSE} AS price_value, coalesce(
+                   CASE WHEN regexp_matches(trim(change_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(trim(change_date) AS DATE) END,
+                   CASE WHEN regexp_matches(trim(change_date), '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$')
+                        THEN TRY_CAST(replace(trim(change_date), '/', '-') AS DATE) END) AS quote_day
+          FROM price_quotes)
+        SELECT product_id, quote_day, first.p AS price, first.c AS category_id, first.f AS source_file, first.l AS line_no
+        FROM (SELECT product_id, quote_day, min(struct_pack(f := source_file, l := line_no, p := price_value, c := category_id)) AS first
+              FROM dated WHERE quote_day IS NOT NULL AND product_id IS NOT NULL AND price_value > 0 GROUP BY product_id, quote_day)""",
+    "price_detail_all_quotes": f"""
+        WITH {CHOSEN_QUOTES}, {CATEGORY_PATHS}
+        SELECT DISTINCT source_file, line_no, dt, q.product_id, p.name AS product_name, q.category_id, price_value AS price, p.price AS base_price,
+               coalesce(p.weight, 0.0) AS weight, l2.category_id AS category_id_l2, l1.category_id AS category_id_l1
+        FROM chosen q JOIN products p ON p.product_id = q.product_id AND p.price > 0
+        JOIN nodes l2 ON l2.category_id = q.category_id // 100 * 100 AND l2.hierarchy = 2
+        JOIN nodes l1 ON l1.category_id = l2.parent_id AND l1.hierarchy = 1
+        WHERE price_value > 0""",
+    "validate_columns": " UNION ALL ".join([
+        *(f"SELECT 'present:{c}' AS check, 0 AS bad, TRUE AS passed" for c in ("product_id", "category_id", "name", "price", "change_date")),
+        f"SELECT 'numeric:price', count(*), count(*) = 0 FROM (SELECT price, {_PARSE} AS v FROM price_quotes) WHERE price IS NOT NULL AND v IS NULL"]),
 })
