@@ -175,13 +175,13 @@ def propagate_weights(categories: DataFrame) -> DataFrame:
     )
 
 
-def category_root_paths(categories: DataFrame, max_depth: int = 64) -> DataFrame:
+def category_root_paths(categories: DataFrame) -> DataFrame:
     """Chain of parents from the root down to every category, at any depth.
 
     Pointer doubling: each round joins every node's current ancestor to that
     ancestor's own chain, so depth d needs log2(d) rounds.  The loop stops when
-    no chain changes (a fixed point); ``max_depth`` only bounds a runaway.  A
-    chain that reaches an unknown id or revisits a node is marked broken.
+    no chain changes (a fixed point).  A chain that reaches an unknown id or
+    revisits a node is marked broken, so every chain ends.
     """
     nodes = category_nodes(categories).select("category_id", "parent_id")
     ids = nodes.select(F.col("category_id").alias("_known"))
@@ -193,9 +193,7 @@ def category_root_paths(categories: DataFrame, max_depth: int = 64) -> DataFrame
         F.col("parent_id").alias("frontier"),
         F.lit(False).alias("broken"),
     )
-    steps = 0
     while True:
-        steps += 1
         anc = state.select(
             F.col("category_id").alias("_anc"),
             F.col("path").alias("_anc_path"),
@@ -223,7 +221,7 @@ def category_root_paths(categories: DataFrame, max_depth: int = 64) -> DataFrame
         previous, state = state, nxt.cache()
         pending = state.filter(F.col("frontier").isNotNull() & ~F.col("broken")).count()
         previous.unpersist()
-        if pending == 0 or steps >= max_depth:
+        if pending == 0:
             break
     return state.select(
         "category_id",
