@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import language, lines, mixing, packing, simhash
-from pricelens.llm.common import BLANKS, read_table, stored, word_count
+from pricelens.llm.common import BLANKS, read_table, spread, stored, word_count
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,10 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     keyed = docs.withColumn("_row", F.expr(_ROW))
     groups = stored(simhash.near_duplicates(
         keyed.select(F.col("_row").alias("doc_id"), "text"), words_per_shingle=4, max_distance=4).select("doc_id", "component_id"), "groups")
-    ids = keyed.select("_row", F.col("doc_id").alias("id")).join(groups.distinct(), F.col("_row") == F.col("doc_id"))
+    ids = keyed.select("_row", F.col("doc_id").alias("id")).join(spread(groups.distinct()), F.col("_row") == F.col("doc_id"))
     first = ids.groupBy("component_id").agg(F.min(F.struct(F.isnull("id").alias("none"), "id", "_row")).alias("first"))
-    kept = first.select("first._row").join(groups.groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("_copies")), "_row")
-    chosen = keyed.join(kept, "_row")
+    kept = first.select("first._row").join(spread(groups.groupBy(F.col("doc_id").alias("_row")).agg(F.count("*").alias("_copies"))), "_row")
+    chosen = keyed.join(spread(kept), "_row")
     once = chosen.where("_copies = 1")
     if not kept.where("_copies > 1").isEmpty():
         once = once.unionByName(chosen.where("_copies > 1").dropDuplicates(["doc_id", "text"]))
@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     sizes = stored(keyed.select(F.col("_row").alias("doc_id"), "source", word_count(F.col("text")).alias("size")), "sizes")
     mixed = mixing.mix(sizes, mixing.cyclic_weights(sizes))
     copies = mixed.groupBy(F.col("doc_id").alias("_row")).agg(F.max("copies").alias("_times")).where("_times > 0")
-    return keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    return keyed.join(spread(copies), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

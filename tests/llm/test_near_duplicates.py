@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from pricelens.llm import simhash
 from pricelens.llm.components import connected_components
 
@@ -27,3 +28,10 @@ def test_fingerprints_and_groups_are_not_sent_through_the_driver(spark, capsys):
     assert {tuple(r) for r in pairs.collect()} == {
         (a, b) for b in range(0, 120, 3) for a in range(0, b, 3) if (a ^ b).bit_count() <= 4}
     assert {r.root for r in chain.collect()} == {chain.first().root}
+
+
+def test_corpus_stages_join_on_the_executors(spark, capsys):
+    docs = _documents(spark).selectExpr("*", "'web' AS source")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert "Broadcast" not in _plan(kept, capsys)
+    assert kept.count() < docs.count() and kept.join(docs, kept.columns, "left_anti").isEmpty()
