@@ -72,6 +72,22 @@ def test_groups_equal_all_pairs(spark, tmp_path, monkeypatch, small_bucket):
     assert run(spark, tmp_path, rows) == plain_groups(rows)
 
 
+def test_group_of_copies_makes_few_pairs(spark, tmp_path, monkeypatch):
+    tested = []
+
+    def counted(df, name, stored=setsketch.stored):
+        out = stored(df, name)
+        tested.extend(out.collect() if name == "candidates" else [])
+        return out
+
+    monkeypatch.setattr(setsketch, "stored", counted)
+    rng = random.Random(3)
+    base = [f"w{n}" for n in range(600)]
+    rows = [(n, edited(rng, base, 1)) for n in range(15)]
+    assert run(spark, tmp_path, rows) == plain_groups(rows)
+    assert len(tested) < 60  # all pairs would be 105
+
+
 def test_empty_table(spark, tmp_path):
     assert run(spark, tmp_path, []) == []
 
