@@ -3,10 +3,9 @@
 A quote line is valid when it names a product and its price text is a finite
 number above zero.  Per product and folder day the first valid line in file
 order (source_file, then line_no) is kept.  That choice is written as a
-grouped ``min`` over a (source_file, line_no, ...) struct, which Spark
-pre-aggregates inside every map task: a product quoted by thousands of sellers
-a day is reduced locally before the shuffle instead of being gathered into
-one window partition.  Exact line repeats fall out of the same ``min``.
+grouped ``min`` over a (source_file, line_no, ...) struct, which keeps one line
+at a time, however many sellers quote a product.  Exact line repeats fall out
+of the same ``min``.
 """
 
 from pyspark.sql import DataFrame
@@ -65,18 +64,14 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
 def first_valid_per_day(valid: DataFrame, day_col: str = "dt") -> DataFrame:
     """First valid line by (source_file, line_no) per (product_id, day).
 
-    Two steps: per (product, day, file) the smallest line wins through
-    ``min_by`` over fixed-width values, which runs as a hash aggregate with a
-    map-side partial; then per (product, day) the smallest file wins among the
-    few per-file survivors.
+    The lines are dealt by product and day once and each choice is made where
+    they meet.  Grouping before the shuffle would hardly shrink it, as most
+    products have few quotes a day, and a product with very many is spread over
+    its days.
     """
-    per_file = valid.groupBy("product_id", day_col, "source_file").agg(
-        F.min("line_no").alias("line_no"),
-        F.min_by("price_value", "line_no").alias("price_value"),
-        F.min_by("category_id", "line_no").alias("category_id"),
-    )
     first = F.min(F.struct("source_file", "line_no", "price_value", "category_id")).alias("_first")
-    return per_file.groupBy("product_id", day_col).agg(first).select(
+    lines = valid.select("product_id", day_col, "source_file", "line_no", "price_value", "category_id")
+    return lines.repartition("product_id", day_col).groupBy("product_id", day_col).agg(first).select(
         "product_id",
         day_col,
         F.col("_first.source_file").alias("source_file"),

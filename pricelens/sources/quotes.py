@@ -27,18 +27,18 @@ def folder_of(col):
 def choose_files(quotes: DataFrame) -> DataFrame:
     """Keep the preferred file of every folder.
 
-    Primary-file lines pass straight through.  Fallback-file lines are kept by a
-    left-anti join against the folders that have a primary file; that folder
-    list is derived from the distinct primary file names, so the path parsing
-    runs once per file, not once per line, and only fallback lines shuffle.
+    The few files that another one replaces are found from the file names
+    alone, so the path parsing runs once per file, not once per line.  The lines
+    are then read once and never shuffled; only those file names are sent around.
     """
-    primary = quotes.filter(_is_file(config.PRIMARY_PRICE_FILE))
-    fallback = quotes.filter(_is_file(config.FALLBACK_PRICE_FILE)).withColumn("_folder", folder_of(F.col("source_file")))
-    covered = (
-        primary.select("source_file").distinct().select(folder_of(F.col("source_file")).alias("_folder")).distinct()
+    name = F.col("source_file")
+    folders = quotes.select(name).distinct().groupBy(folder_of(name).alias("_folder")).agg(
+        F.bool_or(_is_file(config.PRIMARY_PRICE_FILE)).alias("_has_primary"),
+        F.collect_set(F.when(_is_file(config.FALLBACK_PRICE_FILE), name)).alias("_fallback"),
     )
-    kept_fallback = fallback.join(covered, "_folder", "left_anti").drop("_folder")
-    return primary.unionByName(kept_fallback)
+    replaced = folders.filter("_has_primary").select(F.explode("_fallback").alias("source_file"))
+    offered = quotes.filter(_is_file(config.PRIMARY_PRICE_FILE) | _is_file(config.FALLBACK_PRICE_FILE))
+    return offered.join(F.broadcast(replaced), "source_file", "left_anti").select(*quotes.columns)
 
 
 def distinct_lines(quotes: DataFrame) -> DataFrame:

@@ -48,6 +48,17 @@ def test_primary_file_wins_per_folder(spark):
     assert sorted((r["product_id"], r["price"]) for r in detail.collect()) == [(1, 60.0), (2, 70.0)]
 
 
+def test_lines_are_read_and_shuffled_once(spark, tmp_path):
+    source = "feed=001/dt=2028-05-14/product_price.csv"
+    _q(spark, [(source, n, n % 3, str(n)) for n in range(1, 20)]).write.parquet(str(tmp_path / "quotes"))
+    valid = cleaning.valid_quotes(cleaning.choose_files(spark.read.parquet(str(tmp_path / "quotes"))))
+    first = cleaning.first_valid_per_day(valid)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(product_id") == 1
+    assert sum("FileScan" in line and "price" in line.split("Batched")[0] for line in plan.splitlines()) == 1
+    assert sorted((r.product_id, r.line_no, r.price) for r in first.collect()) == [(0, 3, 3.0), (1, 1, 1.0), (2, 2, 2.0)]
+
+
 def test_zero_base_price_and_unknown_product_drop_out(spark):
     rows = [("feed=001/dt=2028-05-14/product_price.csv", 1, 1, "10"), ("feed=001/dt=2028-05-14/product_price.csv", 2, 9, "10")]
     detail = cleaning.price_detail(_q(spark, rows), products(spark, [(1, 1, 1.0, 0.0)]), tree(spark))
