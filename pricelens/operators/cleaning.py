@@ -102,9 +102,15 @@ def indexable_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def price_detail(quotes: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Cleaned daily detail: one valid, catalogued, fully categorised quote per product and day."""
+def price_detail(quotes: DataFrame, products: DataFrame, categories: DataFrame, by_product: bool = False) -> DataFrame:
+    """Cleaned daily detail: one valid, catalogued, fully categorised quote per product and day.
+
+    ``by_product`` gathers each product's days in one task while its rows are
+    still narrow, for callers that compare them.
+    """
     first = first_valid_per_day(valid_quotes(choose_files(quotes)))
+    if by_product:
+        first = first.select("product_id", "dt", "price", "quote_category_id").repartition("product_id")
     return first.join(indexable_products(products, categories), "product_id").select(*DETAIL_COLUMNS)
 
 

@@ -63,8 +63,8 @@ def _iw(index_col: str, weight_col: str):
     return F.col(index_col) * F.col(weight_col)
 
 
-def sku_index(detail: DataFrame) -> DataFrame:
-    """``r4(price / base_price * 100)`` per product and day; keeps ``product_id``."""
+def sku_index(detail: DataFrame, *more: str) -> DataFrame:
+    """``r4(price / base_price * 100)`` per product and day; keeps ``product_id`` and the columns named in ``more``."""
     return detail.select(
         F.lit(config.SKU).alias("index_type"),
         F.col("product_id").cast("string").alias("target_id"),
@@ -79,9 +79,17 @@ def sku_index(detail: DataFrame) -> DataFrame:
         "category_id_l1",
         "category_l1",
         "product_id",
+        *more,
     )
 
 
+def with_product_change(detail: DataFrame) -> DataFrame:
+    """Detail rows with the day-over-day change of their product index, ``mom_change_rate``."""
+    index = r4(F.try_divide(F.col("price"), F.col("base_price")) * 100)
+    prev = F.lag("_index").over(Window.partitionBy("product_id").orderBy("dt"))
+    return detail.withColumn("_index", index).withColumn("mom_change_rate", _change(F.col("_index"), prev)).drop("_index")
+
+
 def category_l2_index(sku: DataFrame, categories: DataFrame) -> DataFrame:
     """Per day and L2 node: weighted mean of product indices, product count, L2 weight."""
     agg = sku.groupBy("dt", "category_id_l2").agg(
@@ -258,14 +266,16 @@ def overall_index_sku_weights(leaf: DataFrame, categories: DataFrame) -> DataFra
     return _overall_over_leaves(leaf, categories, "weight_sum", default_100=True)
 
 
+def _change(index, prev):
+    """Change in percent against the previous index; null without one."""
+    return F.when((prev != 0) & index.isNotNull(), r4((index - prev) / prev * 100))
+
+
 def change_vs_previous_row(index_rows: DataFrame) -> DataFrame:
     """Day-over-day change against the series' previous observed row, however far back."""
     w = Window.partitionBy("index_type", "target_id").orderBy("dt")
     prev = F.lag("price_index").over(w)
-    return index_rows.withColumn(
-        "mom_change_rate",
-        F.when((prev != 0) & F.col("price_index").isNotNull(), r4((F.col("price_index") - prev) / prev * 100)),
-    )
+    return index_rows.withColumn("mom_change_rate", _change(F.col("price_index"), prev))
 
 
 def index_table(sku: DataFrame, l2: DataFrame, l1: DataFrame, overall: DataFrame,

@@ -29,12 +29,20 @@ QUOTE_COLUMNS = [f.name for f in tables.PRICE_QUOTES_SCHEMA.fields]
 
 # ---- nightly index build ----------------------------------------------------------
 
+def store_detail(spark: SparkSession, quotes: DataFrame, root: str, out: str) -> None:
+    """Store the cleaned detail of ``quotes`` by day, each row with the change of its product's index.
+
+    The change needs a product's days side by side.  They meet here, before the
+    rows are dealt by day, so the index stage takes each day as it is stored.
+    """
+    detail = cleaning.price_detail(quotes, tables.products(spark, root), tables.categories(spark, root), by_product=True)
+    write_partitioned(indices.with_product_change(detail), f"{out}/detail", ["dt"], sort_cols=["product_id"])
+
+
 def build_detail(spark: SparkSession, root: str, out: str) -> None:
     """Stage 1: cleaned detail and the quarantine of refused lines, both partitioned by day."""
     q = tables.price_quotes(spark, root)
-    p = tables.products(spark, root)
-    c = tables.categories(spark, root)
-    write_partitioned(cleaning.price_detail(q, p, c), f"{out}/detail", ["dt"], sort_cols=["product_id"])
+    store_detail(spark, q, root, out)
     write_partitioned(cleaning.rejected_quotes(q), f"{out}/rejected", ["dt"])
 
 
@@ -42,15 +50,27 @@ def read_detail(spark: SparkSession, out: str) -> DataFrame:
     return read_layer(spark, f"{out}/detail", cleaning.DETAIL_COLUMNS)
 
 
-def build_index(spark: SparkSession, root: str, out: str, replace: str = "static") -> None:
-    """Stage 2: the stacked index table from the stored detail, partitioned by type and day."""
+def index_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The stacked index table from the stored detail.
+
+    Product rows, nearly all of the table, stay with the tasks that read their
+    day; only the few rows of categories and the market are shuffled.
+    """
     c = tables.categories(spark, root)
-    detail = read_detail(spark, out)
+    detail = read_layer(spark, f"{out}/detail", [*cleaning.DETAIL_COLUMNS, "mom_change_rate"])
     sku = indices.sku_index(detail)
     l2 = indices.category_l2_index(sku, c)
     l1 = indices.category_l1_index(sku, c)
-    idx = indices.index_table(sku, l2, l1, indices.overall_index(l2, c), indices.fisher_index(detail))
-    write_partitioned(idx, f"{out}/index", ["index_type", "dt"], replace=replace, sort_cols=["target_id"])
+    levels = indices.stacked_index([l2, l1, indices.overall_index(l2, c), indices.fisher_index(detail)])
+    products = indices.sku_index(detail, "mom_change_rate").select(*indices.SKU_COLUMNS, "mom_change_rate")
+    idx = products.unionByName(levels.repartition("index_type", "dt"), allowMissingColumns=True)
+    return idx.select(*indices.INDEX_COLUMNS)
+
+
+def build_index(spark: SparkSession, root: str, out: str, replace: str = "static") -> None:
+    """Stage 2: the stacked index table from the stored detail, partitioned by type and day."""
+    write_partitioned(index_rows(spark, root, out), f"{out}/index", ["index_type", "dt"], replace=replace,
+                      sort_cols=["target_id"], gather=False)
 
 
 def read_index(spark: SparkSession, out: str) -> DataFrame:

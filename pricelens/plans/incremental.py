@@ -170,13 +170,11 @@ def _rewrite_next_rows(spark, store, day, day_stored, before, staging) -> None:
 def incremental_day_run(spark: SparkSession, root: str, day: _dt.date = _dt.date(2025, 11, 20),
                         out: str | None = None) -> DataFrame:
     """Build the stored index from the days before ``day``, then run ``day`` incrementally."""
-    from pricelens.plans.batch import build_index
+    from pricelens.plans.batch import build_index, store_detail
 
     out = out or fresh_dir(spark, "incremental")
     q = tables.price_quotes(spark, root).filter(F.col("dt") < F.lit(day))
-    p = tables.products(spark, root)
-    c = tables.categories(spark, root)
-    write_partitioned(cleaning.price_detail(q, p, c), f"{out}/detail", ["dt"])
+    store_detail(spark, q, root, out)
     build_index(spark, root, out)
     keep_last_values(spark, f"{out}/index")
     run_day(spark, root, f"{out}/index", day)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricelens.plans import batch
 from pricelens.plans.storage import write_partitioned
 from pricelens.session import fresh_dir
+from tests import helpers
 
 
 def test_large_partition_is_written_by_several_tasks(spark, tmp_path):
@@ -71,3 +72,24 @@ def test_upsert_rewrites_only_changed_buckets(spark, tmp_path):
     batch.upsert_products(spark, path, spark.createDataFrame(late, f"{schema}, update_time timestamp"))
     rows = {r.product_id: r.name for r in spark.read.parquet(path).collect()}
     assert (len(rows), rows[5], rows[900]) == (201, "new", "added")
+
+
+def test_stored_product_rows_are_indexed_without_a_shuffle(spark, tmp_path):
+    root, out = str(tmp_path / "tables"), str(tmp_path / "build")
+    later = helpers.D2 + dt.timedelta(days=3)
+    tables = {
+        "categories": helpers.tree(spark),
+        "products": helpers.products(spark, [(1, 1, 1.0, 10.0), (2, 2, 1.0, 20.0)]),
+        "price_quotes": helpers.quotes(spark, [(helpers.D1, 1, "10"), (helpers.D2, 2, "20"), (later, 1, "12"), (later, 2, "10")]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}.parquet")
+    batch.build_detail(spark, root, out)
+    products = batch.index_rows(spark, root, out).filter("index_type = 'SKU'")
+    assert "Exchange" not in products._jdf.queryExecution().executedPlan().toString()
+    for _ in range(2):
+        batch.build_index(spark, root, out)
+    stored = batch.read_index(spark, out).filter("index_type = 'SKU'").collect()
+    assert sorted((r.target_id, r.dt, r.price_index, r.mom_change_rate) for r in stored if r.dt == later) == [
+        ("1", later, 120.0, 20.0), ("2", later, 50.0, -50.0)]
+    assert [r.mom_change_rate for r in stored if r.dt != later] == [None, None]
